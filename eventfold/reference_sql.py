@@ -1,5 +1,204 @@
-"""DuckDB statements that state what some jobs return, gathered for cross-checks."""
+"""DuckDB statements that state what the jobs return, used to cross-check them.
+
+Each statement runs over views named after the source tables (``export_lines``,
+``path_vocabulary``, ``run_requests``) and returns the job's columns.  The shared
+views live in ``.sql`` files beside the code they check: the event views beside
+the line parser, the feature views beside the feature plans.
+"""
+
+from __future__ import annotations
+
+from functools import cache
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+# The template's path_* columns, as the feature table lists them (sorted by name).
+TEMPLATE_PATH_COLUMNS = (
+    "path_body_scan",
+    "path_breath_pacing",
+    "path_evening_review",
+    "path_goal_ladder",
+    "path_gratitude_notes",
+    "path_kind_words",
+    "path_mood_check",
+    "path_n",
+    "path_reframe",
+    "path_sleep_prep",
+    "path_values_compass",
+    "path_worry_sorting",
+)
+
+DEFAULT_DAY = "2025-03-10"
+SPAN = ("2025-02-01", "2025-04-30")
+ANALYTIC = (
+    "('Company First Start'), ('Conversation Started'), ('Conversation Completed'), "
+    "('A/B - Onboard - Voice'), ('Subscription Confirmed')"
+)
+
+FEATURE_COLUMNS = (
+    "distinct_id, conversationid, app_versionconsta, conversationindexconsta, conversationstartedatconsta, "
+    "valueabonbvoi, datelocaltimecomfirsta, frequencysubcon, "
+    + ", ".join(TEMPLATE_PATH_COLUMNS)
+    + ", hours_since_start, num_convo, hours_since_last"
+)
+
+
+@cache
+def event_views() -> str:
+    return (_HERE / "sources" / "event_views.sql").read_text()
+
+
+def _path_cols(list_expr: str) -> str:
+    names = f"list_transform(coalesce({list_expr}, ['N']), lambda l: 'path_' || replace(lower(l), ' ', '_'))"
+    return ",\n        ".join(
+        f"CAST(coalesce(list_contains({names}, '{c}'), false) AS INTEGER) AS {c}" for c in TEMPLATE_PATH_COLUMNS
+    )
+
+
+@cache
+def feature_views(daily: bool) -> str:
+    """The feature views for the daily scope (date in every key) or the whole history."""
+    text = (_HERE / "plans" / "feature_views.sql").read_text()
+    body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+    same = {
+        "same_day_fs": "AND f.event_date = s.event_date",
+        "same_day_fc": "AND c.event_date = f.event_date",
+        "same_day_fa": "AND a.event_date = f.event_date",
+        "same_day_fb": "AND b.event_date = f.event_date",
+        "same_day_jg": "AND g.event_date = j.event_date",
+        "same_day_jn": "AND n.event_date = j.event_date",
+    }
+    return body.format(
+        group="event_date, distinct_id" if daily else "distinct_id",
+        day_col="f.event_date AS event_date," if daily else "",
+        day_col_j="j.event_date AS event_date," if daily else "",
+        path_cols=_path_cols("j.pathscompletedconcom"),
+        **{k: (v if daily else "") for k, v in same.items()},
+    )
+
+
+def with_views(select: str, features: str | None = None) -> str:
+    """A full statement: the event views, optionally the feature views, then ``select``."""
+    views = event_views()
+    if features is not None:
+        views += ",\n" + feature_views(features == "daily")
+    return f"WITH {views}\n{select}"
 
 
 def queries() -> dict[str, str]:
-    return {}
+    """Job name to DuckDB statement."""
+    a, b = SPAN
+    return {
+        "daily_features": with_views(
+            f"SELECT {FEATURE_COLUMNS} FROM feature_rows WHERE event_date = DATE '{DEFAULT_DAY}'", "daily"
+        ),
+        "backfill_features": with_views(
+            f"SELECT event_date, {FEATURE_COLUMNS} FROM feature_rows WHERE event_date BETWEEN DATE '{a}' AND DATE '{b}'",
+            "daily",
+        ),
+        "history_features": with_views(f"SELECT {FEATURE_COLUMNS} FROM feature_rows", "history"),
+        "first_start_table": with_views("SELECT * FROM first_starts"),
+        "conversation_start_table": with_views("SELECT * FROM starts"),
+        "ab_voice_table": with_views("SELECT * FROM ab_voice"),
+        "subscription_table": with_views("SELECT * FROM subscriptions"),
+        "quarantine_bad_lines": with_views(
+            "SELECT export_file, line_no, landed_at, reason, line FROM classified WHERE reason IS NOT NULL"
+        ),
+        "count_by_event": with_views(
+            f"""SELECT d.event_date, n.event, count(p.event) AS lines
+            FROM (SELECT DISTINCT event_date FROM parsed) d
+            CROSS JOIN (VALUES {ANALYTIC}) n(event)
+            LEFT JOIN parsed p ON p.event_date = d.event_date AND p.event = n.event
+            GROUP BY ALL"""
+        ),
+        "conversations_per_user_day": with_views(
+            """SELECT event_date, distinct_id, count(DISTINCT conversationid) AS num_convo
+            FROM starts WHERE distinct_id IS NOT NULL GROUP BY ALL""",
+            "daily",
+        ),
+        "conversation_gaps": with_views(
+            """SELECT export_file, line_no, event_date, distinct_id, conversationid,
+                   CAST(started_at AS TIMESTAMP) AS started_at, interval_since_last_s,
+                   CAST(floor(interval_since_last_s / 3600.0) AS BIGINT) AS hours_since_last
+            FROM gaps""",
+            "daily",
+        ),
+        "null_key_report": with_views(
+            f"""SELECT n.event, count(p.event) AS lines,
+                   count(p.event) FILTER (WHERE p.distinct_id IS NULL) AS null_distinct_id,
+                   count(p.event) FILTER (WHERE json_extract_string(p.props, '$."Conversation ID"') IS NULL)
+                       AS null_conversationid
+            FROM (VALUES {ANALYTIC}) n(event) LEFT JOIN parsed p ON p.event = n.event GROUP BY ALL"""
+        ),
+        "subscriptions_by_frequency": with_views(
+            """SELECT event_date, frequencysubcon, count(*) AS lines, count(DISTINCT distinct_id) AS users
+            FROM subscriptions GROUP BY ALL"""
+        ),
+        "app_version_by_day": with_views(
+            """SELECT event_date, app_versionconsta, count(*) AS starts, count(DISTINCT distinct_id) AS users
+            FROM starts GROUP BY ALL"""
+        ),
+        "repeat_first_starts": with_views(
+            """SELECT distinct_id, count(*) AS first_starts, min(event_date) AS first_day,
+                   max(event_date) AS last_day, count(DISTINCT event_date) AS days
+            FROM first_starts WHERE distinct_id IS NOT NULL GROUP BY ALL HAVING count(*) >= 2"""
+        ),
+        "late_arrivals": with_views(
+            """SELECT event_date, export_day, count(*) AS lines, CAST(export_day - event_date AS INTEGER) AS days_late
+            FROM (SELECT event_date,
+                         CAST(regexp_extract(export_file, 'exports/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS export_day
+                  FROM parsed)
+            WHERE export_day <> event_date GROUP BY ALL"""
+        ),
+        "expire_partitions": with_views(
+            """SELECT event_date, count(*) AS lines, CAST(DATE '2025-05-08' - event_date AS INTEGER) AS age_days,
+                   (DATE '2025-05-08' - event_date) > 7 AS expired
+            FROM parsed GROUP BY ALL"""
+        ),
+        "first_start_to_conversation_hours": with_views(
+            """SELECT s.event_date, s.distinct_id, f.export_file AS first_export_file, f.line_no AS first_line_no,
+                   s.export_file AS start_export_file, s.line_no AS start_line_no, s.conversationid,
+                   CAST(floor(date_diff('second', f.installed_at, s.started_at) / 3600.0) AS BIGINT) AS hours_since_start
+            FROM first_starts_t f JOIN starts_t s
+              ON f.event_date = s.event_date AND f.distinct_id IS NOT DISTINCT FROM s.distinct_id""",
+            "daily",
+        ),
+        "conversations_without_first_start": with_views(
+            """SELECT s.event_date, count(*) AS starts,
+                   count(*) FILTER (WHERE f.event_date IS NULL) AS orphan_starts,
+                   count(DISTINCT s.distinct_id) FILTER (WHERE f.event_date IS NULL) AS orphan_users
+            FROM starts s
+            LEFT JOIN (SELECT DISTINCT event_date, distinct_id FROM first_starts) f
+              ON f.event_date = s.event_date AND f.distinct_id IS NOT DISTINCT FROM s.distinct_id
+            GROUP BY ALL"""
+        ),
+        "top_users_by_conversations": with_views(
+            """SELECT CAST(row_number() OVER (ORDER BY conversations DESC, distinct_id) AS INTEGER) AS rank,
+                   distinct_id, conversations
+            FROM (SELECT distinct_id, count(DISTINCT conversationid) AS conversations
+                  FROM starts WHERE distinct_id IS NOT NULL GROUP BY ALL)
+            ORDER BY conversations DESC, distinct_id LIMIT 20"""
+        ),
+        "heaviest_users": with_views(
+            """SELECT CAST(row_number() OVER (ORDER BY lines DESC, distinct_id NULLS LAST) AS INTEGER) AS rank,
+                   distinct_id, lines, lines / (SELECT count(*) FROM parsed) AS share
+            FROM (SELECT distinct_id, count(*) AS lines FROM parsed GROUP BY ALL)
+            ORDER BY lines DESC, distinct_id NULLS LAST LIMIT 10"""
+        ),
+        "daily_path_counts": with_views(
+            "SELECT event_date, column_name, CAST(sum(v) AS BIGINT) AS rows FROM (SELECT event_date, "
+            + ", ".join(TEMPLATE_PATH_COLUMNS)
+            + f" FROM feature_rows WHERE event_date BETWEEN DATE '{a}' AND DATE '{b}') "
+            + "UNPIVOT (v FOR column_name IN (" + ", ".join(TEMPLATE_PATH_COLUMNS) + ")) GROUP BY ALL",
+            "daily",
+        ),
+        "arm_outcomes": with_views(
+            """SELECT valueabonbvoi, count(*) AS rows, count(DISTINCT distinct_id) AS users,
+                   count(DISTINCT (distinct_id, conversationid))
+                       FILTER (WHERE distinct_id IS NOT NULL AND conversationid IS NOT NULL) AS conversations,
+                   count(frequencysubcon) AS subscribed_rows, avg(num_convo) AS avg_num_convo
+            FROM feature_rows GROUP BY ALL""",
+            "history",
+        ),
+    }
