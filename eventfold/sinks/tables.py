@@ -94,6 +94,14 @@ def write_feature_days(features: DataFrame, path: str, first_day, last_day) -> N
     _write_days(features, path, _days(first_day, last_day), "parquet", {})
 
 
+def replace_days(features: DataFrame, path: str, days: list[str]) -> None:
+    """Replace exactly the given days of a Parquet table partitioned by event_date.
+
+    Days without rows in ``features`` are emptied if they were written before.
+    """
+    _write_days(features, path, [str(d) for d in days], "parquet", {})
+
+
 def export_daily_csv(features: DataFrame, path: str, first_day, last_day) -> None:
     """Write one headed CSV per day (folder ``event_date=<day>``), replacing only the range's days.
 

@@ -131,6 +131,13 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _parsed_columns(c), c.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
+def lines_with_event_date(lines: DataFrame) -> DataFrame:
+    """Raw lines with the event_date of the event they hold (NULL for unreadable lines)."""
+    c = _classified(lines)
+    day = F.when(F.col("reason").isNull(), unix_date(F.col("time")))
+    return c.select(*EXPORT_LINES_COLUMNS, day.alias("event_date"))
+
+
 def scan_events(spark: SparkSession, path: str) -> DataFrame:
     """Parsed events of a landed-lines table: each line once, from its latest landing."""
     return parse_lines(one_landing_per_line(read_export_lines(spark, path)))
