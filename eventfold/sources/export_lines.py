@@ -46,8 +46,8 @@ NO_EVENT = "no_event"
 NO_PROPERTIES = "no_properties"
 NO_TIME = "no_time"
 
-# JSON white space around a top-level object.
-_OBJECT_SHAPE = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
+# JSON white space, allowed around a top-level object.
+_JSON_SPACE = " \t\r\n"
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -68,14 +68,18 @@ def one_landing_per_line(lines: DataFrame, latest: bool = True) -> DataFrame:
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    """Lines with the parse result, the quarantine reason (NULL when valid) and the parsed fields."""
-    j = F.from_json(F.col("line"), LINE_SCHEMA)
-    parsed = lines.withColumn("_j", j)
+    """Lines with the quarantine reason (NULL when valid) and the parsed fields.
+
+    ``from_json`` runs once per line, in the projection below a one-row ``inline``
+    generator.  The generator stops Catalyst from pushing the later filters on
+    ``reason`` below the parse, which would repeat the parse inside the filter.
+    """
+    parsed = lines.select(*EXPORT_LINES_COLUMNS, F.from_json(F.col("line"), LINE_SCHEMA).alias("_j"))
     event_v = F.col("_j.event")
     props = F.col("_j.properties")
-    time_text = F.try_element_at(props, F.lit("time"))
-    time = as_integer_text(time_text)
-    is_object = F.col("_j").isNotNull() & F.col("line").rlike(_OBJECT_SHAPE)
+    time = as_integer_text(F.try_element_at(props, F.lit("time")))
+    text = F.trim(F.col("line"), F.lit(_JSON_SPACE))
+    is_object = F.col("_j").isNotNull() & text.startswith("{") & text.endswith("}")
     event_is_text = F.coalesce(F.schema_of_variant(event_v) == F.lit("STRING"), F.lit(False))
     reason = (
         F.when(~F.coalesce(is_object, F.lit(False)), F.lit(NOT_JSON))
@@ -83,16 +87,13 @@ def _classified(lines: DataFrame) -> DataFrame:
         .when(props.isNull(), F.lit(NO_PROPERTIES))
         .when(time.isNull(), F.lit(NO_TIME))
     )
-    return parsed.select(
-        "export_file",
-        "line_no",
-        "landed_at",
-        "line",
+    row = F.struct(
         reason.alias("reason"),
         F.variant_get(event_v, "$", "string").alias("event"),
         time.alias("time"),
         props.alias("properties"),
     )
+    return parsed.select(*EXPORT_LINES_COLUMNS, F.inline(F.array(row)))
 
 
 def _parsed_columns(classified: DataFrame, keep_line: bool = False) -> DataFrame:
