@@ -79,11 +79,14 @@ def feature_views(daily: bool) -> str:
 
 
 def with_views(select: str, features: str | None = None) -> str:
-    """A full statement: the event views, optionally the feature views, then ``select``."""
+    """A full statement: the event views, optionally the feature views, then ``select``.
+
+    A ``select`` that starts with a comma adds its own views before its query.
+    """
     views = event_views()
     if features is not None:
         views += ",\n" + feature_views(features == "daily")
-    return f"WITH {views}\n{select}"
+    return f"WITH {views}\n{select.lstrip()}"
 
 
 def queries() -> dict[str, str]:
@@ -201,4 +204,69 @@ def queries() -> dict[str, str]:
             FROM feature_rows GROUP BY ALL""",
             "history",
         ),
+            "user_activity_summary": with_views(
+            """SELECT distinct_id, count(*) AS lines, min(event_date) AS first_seen, max(event_date) AS last_seen,
+                   count(DISTINCT event_date) AS active_days,
+                   count(*) FILTER (WHERE event = 'Company First Start') AS first_starts,
+                   count(DISTINCT json_extract_string(props, '$."Conversation ID"'))
+                       FILTER (WHERE event = 'Conversation Started') AS conversations,
+                   count(*) FILTER (WHERE event = 'Conversation Completed') AS completions
+            FROM parsed WHERE distinct_id IS NOT NULL GROUP BY ALL"""
+        ),
+        "processing_lag_by_day": with_views(
+            """SELECT event_date, count(*) AS lines, avg(lag_ms) AS avg_lag_ms, max(lag_ms) AS max_lag_ms,
+                   count(*) FILTER (WHERE lag_ms > 86400000) AS late_lines
+            FROM (SELECT event_date,
+                         CAST(json_extract(props, '$.mp_processing_time_ms') AS BIGINT) - 1000 * time AS lag_ms
+                  FROM parsed
+                  WHERE json_type(props, '$.mp_processing_time_ms') IN ('UBIGINT', 'BIGINT'))
+            GROUP BY ALL"""
+        ),
+        "multi_hot_paths": with_views(
+            "SELECT export_file, line_no, distinct_id, conversationid, "
+            + _path_cols("pathscompletedconcom").replace("\n        ", " ")
+            + " FROM completions"
+        ),
+        "unmatched_completions": with_views(
+            """SELECT c.export_file, c.line_no, c.event_date, c.distinct_id, c.conversationid,
+                   EXISTS (SELECT 1 FROM starts o WHERE o.distinct_id IS NOT DISTINCT FROM c.distinct_id
+                           AND o.conversationid IS NOT DISTINCT FROM c.conversationid) AS start_elsewhere
+            FROM completions c
+            WHERE NOT EXISTS (SELECT 1 FROM starts s WHERE s.event_date = c.event_date
+                              AND s.distinct_id IS NOT DISTINCT FROM c.distinct_id
+                              AND s.conversationid IS NOT DISTINCT FROM c.conversationid)"""
+        ),
+        "feature_row_fanout": with_views(
+            f"""SELECT event_date, distinct_id, conversationid, count(*) AS rows,
+                   count(DISTINCT (app_versionconsta, conversationindexconsta, conversationstartedatconsta,
+                       valueabonbvoi, datelocaltimecomfirsta, frequencysubcon, {", ".join(TEMPLATE_PATH_COLUMNS)},
+                       hours_since_start, num_convo, hours_since_last)) AS distinct_rows
+            FROM feature_rows WHERE event_date BETWEEN DATE '{a}' AND DATE '{b}'
+            GROUP BY ALL HAVING count(*) > 1""",
+            "daily",
+        ),
+        "conversion_funnel_daily": with_views(
+            """SELECT d.event_date,
+                   count(DISTINCT t.distinct_id) FILTER (WHERE t.event = 'Company First Start') AS installed,
+                   count(DISTINCT t.distinct_id) FILTER (WHERE t.event = 'Conversation Started') AS started,
+                   count(DISTINCT t.distinct_id) FILTER (WHERE t.event = 'Conversation Completed') AS completed,
+                   count(DISTINCT t.distinct_id) FILTER (WHERE t.event = 'A/B - Onboard - Voice') AS assigned,
+                   count(DISTINCT t.distinct_id) FILTER (WHERE t.event = 'Subscription Confirmed') AS subscribed
+            FROM (SELECT DISTINCT event_date FROM parsed) d LEFT JOIN typed t ON t.event_date = d.event_date
+            GROUP BY ALL"""
+        ),
+        "cohort_retention": with_views(
+            """, cohort_members AS (
+                SELECT distinct_id, min(event_date) AS cohort_day FROM first_starts
+                WHERE distinct_id IS NOT NULL GROUP BY ALL)
+            SELECT c.cohort_day, CAST(o.k AS INTEGER) AS day_offset, c.cohort_users,
+                   (SELECT count(*) FROM cohort_members m
+                    WHERE m.cohort_day = c.cohort_day
+                      AND EXISTS (SELECT 1 FROM starts s WHERE s.distinct_id = m.distinct_id
+                                  AND s.event_date = m.cohort_day + CAST(o.k AS INTEGER))) AS active_users
+            FROM (SELECT cohort_day, count(*) AS cohort_users FROM cohort_members GROUP BY ALL) c,
+                 range(0, 29) o(k)
+            WHERE c.cohort_day + CAST(o.k AS INTEGER) <= DATE '2025-04-30'"""
+        ),
     }
+
