@@ -13,6 +13,14 @@ class EmptyDayError(RuntimeError):
     """A one-day run found no events on its day."""
 
 
+def select_required(df: DataFrame, columns) -> DataFrame:
+    """Keep ``columns``; if any is missing, fail once, naming all of them."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing required columns: {', '.join(missing)}")
+    return df.select(*[F.col(f"`{c}`") for c in columns])
+
+
 def empty_days(spark: SparkSession, events: DataFrame, first_day, last_day) -> DataFrame:
     """Calendar days of an inclusive range on which no parsed event has that event_date."""
     days = spark.range(1).select(

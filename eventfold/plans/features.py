@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from eventfold import spec
 from eventfold.functions.encoding import label_columns, fill_missing_labels, label_encode, multi_hot
 from eventfold.functions.times import hours_between, parse_local_time, shift_days
+from eventfold.operators.checks import select_required
 from eventfold.operators.joins import join_on_keys
 from eventfold.operators.temporal import conversation_gaps, conversations_per_user
 from eventfold.operators.typed import EventTables
@@ -37,22 +38,18 @@ def joined_conversations(tables: EventTables, by_day: bool = True) -> DataFrame:
     or start time is dropped whatever it joins to, so the user join is inner.
     """
     day = ["event_date"] if by_day else []
-    firsts = tables.first_starts.where(F.col("datelocaltimecomfirsta").isNotNull()).select(
-        *day, "distinct_id", "datelocaltimecomfirsta"
+    firsts = select_required(tables.first_starts, [*day, "distinct_id", "datelocaltimecomfirsta"]).where(
+        F.col("datelocaltimecomfirsta").isNotNull()
     )
-    starts = tables.starts.where(F.col("conversationstartedatconsta").isNotNull()).select(
-        *day,
-        "distinct_id",
-        "conversationid",
-        "app_versionconsta",
-        "conversationindexconsta",
-        "conversationstartedatconsta",
+    start_cols = [*day, "distinct_id", "conversationid", "app_versionconsta", "conversationindexconsta"]
+    starts = select_required(tables.starts, [*start_cols, "conversationstartedatconsta"]).where(
+        F.col("conversationstartedatconsta").isNotNull()
     )
     rows = join_on_keys(firsts, starts, [*day, "distinct_id"], how="inner")
     keys = [*day, *CONVERSATION_KEYS]
-    rows = join_on_keys(rows, tables.completions.select(*keys, "pathscompletedconcom"), keys)
-    rows = join_on_keys(rows, tables.ab_voice.select(*keys, "valueabonbvoi"), keys)
-    rows = join_on_keys(rows, tables.subscriptions.select(*keys, "frequencysubcon"), keys)
+    rows = join_on_keys(rows, select_required(tables.completions, [*keys, "pathscompletedconcom"]), keys)
+    rows = join_on_keys(rows, select_required(tables.ab_voice, [*keys, "valueabonbvoi"]), keys)
+    rows = join_on_keys(rows, select_required(tables.subscriptions, [*keys, "frequencysubcon"]), keys)
     return rows.where(~F.col("frequencysubcon").eqNullSafe(F.lit(spec.EXCLUDED_FREQUENCY)))
 
 

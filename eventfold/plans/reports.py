@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from eventfold import spec
 from eventfold.functions.encoding import multi_hot
-from eventfold.functions.times import parse_local_time
 from eventfold.operators.joins import join_on_keys
-from eventfold.operators.temporal import conversation_gaps
 from eventfold.operators.typed import EventTables
 from eventfold.sources.export_lines import export_day
 
@@ -366,13 +364,3 @@ def approx_gap_quantiles(backfill: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("event_date", "n", F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p90"))
     )
-
-
-def conversation_gap_table(tables: EventTables) -> DataFrame:
-    """Seconds and hours since the same user's previous start on that day, one row per start."""
-    return conversation_gaps(tables.starts, by_day=True)
-
-
-def first_start_times(tables: EventTables) -> DataFrame:
-    """First starts with their parsed local time (a helper view for reports)."""
-    return tables.first_starts.withColumn("installed_at", parse_local_time(F.col("datelocaltimecomfirsta")))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold import spec
-from eventfold.operators.checks import retention_days
 from eventfold.operators.typed import EventTables
 from eventfold.plans.features import backfill_features
 from eventfold.sinks.tables import export_daily_csv, write_day_csv
@@ -196,13 +195,3 @@ def publish_export(
         finally:
             daily.unpersist()
     return published
-
-
-__all__ = [
-    "destination_of",
-    "local_target",
-    "publish_export",
-    "resolve_requests",
-    "retention_days",
-    "run_requested_days",
-]
