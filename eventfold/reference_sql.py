@@ -268,5 +268,46 @@ def queries() -> dict[str, str]:
                  range(0, 29) o(k)
             WHERE c.cohort_day + CAST(o.k AS INTEGER) <= DATE '2025-04-30'"""
         ),
+            "units_shown_frequency": with_views(
+            """SELECT unit, count(DISTINCT (export_file, line_no)) AS completions, count(*) AS shows
+            FROM (SELECT export_file, line_no, unnest(json_extract_string(props, '$."Units Shown"[*]')) AS unit
+                  FROM parsed
+                  WHERE event = 'Conversation Completed' AND json_type(props, '$."Units Shown"') = 'ARRAY')
+            WHERE unit IS NOT NULL GROUP BY ALL"""
+        ),
+        "discover_labels": with_views(
+            """SELECT label, 'path_' || replace(lower(label), ' ', '_') AS column_name,
+                   count(DISTINCT (export_file, line_no)) AS completions,
+                   'path_' || replace(lower(label), ' ', '_') IN (SELECT column_name FROM path_vocabulary) AS in_vocabulary
+            FROM (SELECT export_file, line_no, unnest(coalesce(pathscompletedconcom, ['N'])) AS label FROM completions)
+            WHERE label IS NOT NULL GROUP BY ALL"""
+        ),
+        "unlisted_labels_by_day": with_views(
+            """SELECT event_date, column_name, count(DISTINCT (export_file, line_no)) AS completions
+            FROM (SELECT event_date, export_file, line_no, 'path_' || replace(lower(label), ' ', '_') AS column_name
+                  FROM (SELECT event_date, export_file, line_no,
+                               unnest(coalesce(pathscompletedconcom, ['N'])) AS label FROM completions))
+            WHERE column_name IS NOT NULL AND column_name NOT IN (SELECT column_name FROM path_vocabulary)
+            GROUP BY ALL"""
+        ),
+        "missing_labels": with_views(
+            """SELECT column_name, header_position FROM path_vocabulary
+            WHERE column_name NOT IN (
+                SELECT 'path_' || replace(lower(label), ' ', '_')
+                FROM (SELECT unnest(coalesce(pathscompletedconcom, ['N'])) AS label FROM completions)
+                WHERE label IS NOT NULL)"""
+        ),
+        "days_touched_by_landings": (
+            """SELECT event_date, count(DISTINCT (export_file, landed_at)) AS landings, max(landed_at) AS last_landed_at
+            FROM (SELECT export_file, landed_at,
+                         DATE '1970-01-01' + CAST(floor(CAST(json_extract(line, '$.properties.time') AS BIGINT) / 86400)
+                                                  AS INTEGER) AS event_date
+                  FROM export_lines
+                  WHERE coalesce(try(json_valid(line)), false) AND try(json_type(line)) = 'OBJECT'
+                    AND try(json_type(line, '$.event')) = 'VARCHAR'
+                    AND try(json_type(line, '$.properties')) = 'OBJECT'
+                    AND try(json_type(line, '$.properties.time')) IN ('UBIGINT', 'BIGINT'))
+            GROUP BY ALL"""
+        ),
     }
 
