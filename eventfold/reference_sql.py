@@ -30,6 +30,8 @@ TEMPLATE_PATH_COLUMNS = (
 )
 
 DEFAULT_DAY = "2025-03-10"
+RUN_ID = "20250311_060012"
+SHIFT_DAYS = 134
 SPAN = ("2025-02-01", "2025-04-30")
 ANALYTIC = (
     "('Company First Start'), ('Conversation Started'), ('Conversation Completed'), "
@@ -309,5 +311,33 @@ def queries() -> dict[str, str]:
                     AND try(json_type(line, '$.properties.time')) IN ('UBIGINT', 'BIGINT'))
             GROUP BY ALL"""
         ),
+            "scan_events_jsonl": with_views("SELECT * FROM parsed_events"),
+        "scan_events_by_date_and_name": with_views(
+            f"""SELECT * FROM parsed_events
+            WHERE event_date BETWEEN DATE '{a}' AND DATE '{b}'
+              AND event IN (SELECT event FROM (VALUES {ANALYTIC}) n(event))"""
+        ),
+        "deduplicated_events": with_views(
+            """SELECT export_file, line_no, landed_at, event, event_date, time, distinct_id, properties
+            FROM (SELECT *, row_number() OVER (PARTITION BY event, properties['$insert_id']
+                                               ORDER BY landed_at, export_file, line_no) AS rn
+                  FROM parsed_events)
+            WHERE properties['$insert_id'] IS NULL OR rn = 1"""
+        ),
+        "stage_raw_events": with_views(
+            f"""SELECT '{RUN_ID}' AS run_id, export_file, line_no, landed_at, event, event_date, time, distinct_id,
+                   properties
+            FROM parsed_events WHERE event_date = DATE '{DEFAULT_DAY}'"""
+        ),
+        "export_daily_csv": with_views(
+            f"SELECT event_date, {FEATURE_COLUMNS} FROM feature_rows WHERE event_date BETWEEN DATE '{a}' AND DATE '{b}'",
+            "daily",
+        ),
+        "shift_timestamps": with_views(
+            f"""SELECT * REPLACE (conversationstartedatconsta + INTERVAL {SHIFT_DAYS} DAY AS conversationstartedatconsta,
+                                  datelocaltimecomfirsta + INTERVAL {SHIFT_DAYS} DAY AS datelocaltimecomfirsta)
+            FROM (SELECT {FEATURE_COLUMNS} FROM feature_rows WHERE event_date = DATE '{DEFAULT_DAY}')""",
+            "daily",
+        ),
     }
 

@@ -32,6 +32,16 @@ parsed AS (
     FROM classified
     WHERE reason IS NULL
 ),
+parsed_events AS (
+    SELECT export_file, line_no, landed_at, event, event_date, time, distinct_id,
+        map_from_entries(list_transform(json_keys(props), lambda k: struct_pack(
+            key := k,
+            value := CASE json_type(props, '$."' || k || '"')
+                WHEN 'VARCHAR' THEN json_extract_string(props, '$."' || k || '"')
+                WHEN 'NULL' THEN NULL
+                ELSE CAST(json_extract(props, '$."' || k || '"') AS VARCHAR) END))) AS properties
+    FROM parsed
+),
 typed AS (
     SELECT
         export_file, line_no, event_date, distinct_id, event,

@@ -22,6 +22,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (float, decimal.Decimal)):
         return round(float(v), 6)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, bool):
         return int(v)
     return v
