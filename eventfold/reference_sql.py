@@ -91,6 +91,35 @@ def with_views(select: str, features: str | None = None) -> str:
     return f"WITH {views}\n{select.lstrip()}"
 
 
+def _parse_time(col: str) -> str:
+    """The local-time parse rule as a DuckDB expression over a text column."""
+    part = f"string_split_regex({col}, '[-T:]')"
+    shape = "'[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}'"
+    ints = ", ".join(f"TRY_CAST({part}[{i}] AS BIGINT)" for i in range(1, 6))
+    return (
+        f"CASE WHEN regexp_full_match({col}, {shape}) AND TRY_CAST({part}[4] AS INTEGER) <= 23 "
+        f"AND TRY_CAST({part}[5] AS INTEGER) <= 59 AND TRY_CAST({part}[6] AS INTEGER) <= 59 "
+        f"THEN try(make_timestamp({ints}, TRY_CAST({part}[6] AS DOUBLE))) END"
+    )
+
+
+def _integer(props: str, key: str) -> str:
+    """'As integer': an integral JSON number, 3 or 3.0."""
+    path = f"'$.\"{key}\"'"
+    return (
+        f"CASE WHEN json_type({props}, {path}) IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract({props}, {path}) AS BIGINT) "
+        f"WHEN json_type({props}, {path}) = 'DOUBLE' AND regexp_full_match(CAST(json_extract({props}, {path}) AS VARCHAR), "
+        f"'-?[0-9]+\\.0+') THEN CAST(CAST(json_extract({props}, {path}) AS DOUBLE) AS BIGINT) END"
+    )
+
+
+SUFFIX = (
+    "regexp_replace(array_to_string(list_transform(list_filter(regexp_split_to_array(lower(event), "
+    "'[\\s\\x{00A0}]+'), lambda w: w <> ''), lambda w: w[1:3]), ''), '[_/*-]', '', 'g')"
+)
+NORMALIZED = "regexp_replace(lower(property), '[$ *:-]', '', 'g')"
+
+
 def queries() -> dict[str, str]:
     """Job name to DuckDB statement."""
     a, b = SPAN
@@ -339,5 +368,95 @@ def queries() -> dict[str, str]:
             FROM (SELECT {FEATURE_COLUMNS} FROM feature_rows WHERE event_date = DATE '{DEFAULT_DAY}')""",
             "daily",
         ),
+            "event_suffixes": with_views(f"SELECT event, {SUFFIX} AS suffix, count(*) AS lines FROM parsed GROUP BY ALL"),
+        "property_catalog": with_views(
+            f"""SELECT event, property, {NORMALIZED} AS normalized,
+                   CASE WHEN {NORMALIZED} IN ('distinct_id', 'conversationid') THEN {NORMALIZED}
+                        ELSE {NORMALIZED} || {SUFFIX} END AS column_name,
+                   count(*) AS lines
+            FROM (SELECT event, unnest(json_keys(props)) AS property FROM parsed) GROUP BY ALL"""
+        ),
+        "property_name_collisions": with_views(
+            f""", keyed AS (
+                SELECT export_file, line_no, event, property, {NORMALIZED} AS normalized
+                FROM (SELECT export_file, line_no, event, unnest(json_keys(props)) AS property FROM parsed))
+            SELECT k.event, k.normalized, k.keys, coalesce(l.lines, 0) AS lines
+            FROM (SELECT event, normalized, list_sort(list(DISTINCT property)) AS keys FROM keyed
+                  GROUP BY ALL HAVING count(DISTINCT property) >= 2) k
+            LEFT JOIN (SELECT event, normalized, count(*) AS lines
+                       FROM (SELECT event, normalized, export_file, line_no FROM keyed
+                             GROUP BY ALL HAVING count(*) >= 2) GROUP BY ALL) l
+              ON l.event = k.event AND l.normalized = k.normalized"""
+        ),
+        "property_value_types": with_views(
+            """SELECT event, property,
+                   CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'UBIGINT' THEN 'integer' WHEN 'BIGINT' THEN 'integer'
+                          WHEN 'DOUBLE' THEN 'decimal' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
+                          WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null' END AS json_type,
+                   count(*) AS lines
+            FROM (SELECT event, property, json_type(props, '$."' || property || '"') AS t
+                  FROM (SELECT event, props, unnest(json_keys(props)) AS property FROM parsed))
+            GROUP BY ALL"""
+        ),
+        "time_format_audit": with_views(
+            f"""SELECT event, field, lines, absent, well_formed, lines - absent - well_formed AS malformed
+            FROM (SELECT event, f.field, count(*) AS lines,
+                         count(*) FILTER (WHERE json_type(props, f.path) IS NOT NULL) AS carried,
+                         count(*) FILTER (WHERE json_type(props, f.path) IS NULL OR json_type(props, f.path) = 'NULL')
+                             AS absent,
+                         count(*) FILTER (WHERE ({_parse_time("json_extract_string(props, f.path)")}) IS NOT NULL)
+                             AS well_formed
+                  FROM parsed,
+                       (VALUES ('Date: Local Time', '$."Date: Local Time"'),
+                               ('Conversation Started at', '$."Conversation Started at"')) f(field, path)
+                  GROUP BY ALL)
+            WHERE carried > 0"""
+        ),
+        "export_file_manifest": with_views(
+            """SELECT m.export_file, m.export_day, m.landings, m.first_landed_at, m.last_landed_at, m.lines,
+                   coalesce(b.bad_lines, 0) AS bad_lines,
+                   CAST(floor((epoch(m.first_landed_at) - epoch(CAST(m.export_day + 1 AS TIMESTAMP))) / 3600) AS BIGINT)
+                       AS delay_hours
+            FROM (SELECT export_file,
+                         CAST(regexp_extract(export_file, 'exports/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS export_day,
+                         count(DISTINCT landed_at) AS landings, min(landed_at) AS first_landed_at,
+                         max(landed_at) AS last_landed_at, count(DISTINCT line_no) AS lines
+                  FROM export_lines GROUP BY ALL) m
+            LEFT JOIN (SELECT export_file, count(*) AS bad_lines FROM classified WHERE reason IS NOT NULL GROUP BY ALL) b
+              ON b.export_file = m.export_file"""
+        ),
+        "user_timeline": with_views(
+            """SELECT distinct_id,
+                   row_number() OVER (PARTITION BY distinct_id ORDER BY started_at ASC NULLS LAST,
+                                      conversationid ASC NULLS LAST, export_file, line_no) AS position,
+                   conversationid, CAST(started_at AS TIMESTAMP) AS started_at, event_date, export_file, line_no
+            FROM starts_t WHERE distinct_id IS NOT NULL""",
+            "history",
+        ),
+        "completion_outcomes_by_path": with_views(
+            ", outcomes AS (SELECT "
+            + _path_cols("paths").replace("\n        ", " ")
+            + f""", {_integer("props", "Duration (s)")} AS d,
+                   {_integer("props", "Emotion After Scaled")} - {_integer("props", "Emotion Before Scaled")} AS e
+                FROM typed JOIN parsed USING (export_file, line_no) WHERE typed.event = 'Conversation Completed')
+            """
+            + " UNION ALL ".join(
+                f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} = 1) AS completions, "
+                f"avg(d) FILTER (WHERE {c} = 1) AS avg_duration_s, avg(e) FILTER (WHERE {c} = 1) AS avg_emotion_change "
+                "FROM outcomes"
+                for c in TEMPLATE_PATH_COLUMNS
+            )
+        ),
+        "duplicate_events": with_views(
+            """SELECT event, properties['$insert_id'] AS insert_id, count(*) AS copies,
+                   count(DISTINCT export_file) AS files,
+                   count(DISTINCT CAST(list_sort(map_entries(properties)) AS VARCHAR)) = 1 AS identical
+            FROM parsed_events WHERE properties['$insert_id'] IS NOT NULL GROUP BY ALL HAVING count(*) >= 2"""
+        ),
+        "require_nonempty": with_views(
+            """SELECT CAST(d AS DATE) AS event_date
+            FROM range(TIMESTAMP '2025-01-25', TIMESTAMP '2025-05-06', INTERVAL 1 DAY) t(d)
+            WHERE CAST(d AS DATE) NOT IN (SELECT DISTINCT event_date FROM parsed)"""
+        ),
     }
 
