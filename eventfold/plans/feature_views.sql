@@ -3,7 +3,8 @@
 --   {same_day}  'AND a.event_date = b.event_date' (daily) or '' (history), with a/b the joined aliases
 --   {day_col}   'f.event_date AS event_date,' (daily) or '' (history)
 --   {path_cols} one 0/1 column per template label
-starts_t AS (
+--   {p}         a prefix for the view names, so that two scopes can share one statement
+{p}starts_t AS (
     SELECT *,
         CASE WHEN regexp_full_match(conversationstartedatconsta, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
               AND TRY_CAST(string_split_regex(conversationstartedatconsta, '[-T:]')[4] AS INTEGER) <= 23
@@ -19,7 +20,7 @@ starts_t AS (
         END AS started_at
     FROM starts
 ),
-first_starts_t AS (
+{p}first_starts_t AS (
     SELECT *,
         CASE WHEN regexp_full_match(datelocaltimecomfirsta, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
               AND TRY_CAST(string_split_regex(datelocaltimecomfirsta, '[-T:]')[4] AS INTEGER) <= 23
@@ -35,24 +36,24 @@ first_starts_t AS (
         END AS installed_at
     FROM first_starts
 ),
-gaps AS (
+{p}gaps AS (
     SELECT export_file, line_no, event_date, distinct_id, conversationid, started_at,
         CASE WHEN row_number() OVER w = 1 THEN 0
              ELSE date_diff('second', lag(started_at) OVER w, started_at) END AS interval_since_last_s
-    FROM starts_t
+    FROM {p}starts_t
     WINDOW w AS (
         PARTITION BY {group}, CASE WHEN distinct_id IS NULL THEN export_file || ':' || CAST(line_no AS VARCHAR) END
         ORDER BY started_at ASC NULLS LAST, conversationid ASC NULLS LAST, export_file, line_no)
 ),
-user_counts AS (
+{p}user_counts AS (
     SELECT {group}, count(DISTINCT conversationid) AS num_convo
     FROM starts WHERE distinct_id IS NOT NULL GROUP BY {group}
 ),
-joined AS (
+{p}joined AS (
     SELECT {day_col} f.distinct_id AS distinct_id, s.conversationid, s.app_versionconsta, s.conversationindexconsta,
            s.started_at, f.installed_at, c.pathscompletedconcom, a.valueabonbvoi, b.frequencysubcon
-    FROM first_starts_t f
-    JOIN starts_t s ON f.distinct_id IS NOT DISTINCT FROM s.distinct_id {same_day_fs}
+    FROM {p}first_starts_t f
+    JOIN {p}starts_t s ON f.distinct_id IS NOT DISTINCT FROM s.distinct_id {same_day_fs}
     LEFT JOIN completions c ON c.distinct_id IS NOT DISTINCT FROM f.distinct_id
         AND c.conversationid IS NOT DISTINCT FROM s.conversationid {same_day_fc}
     LEFT JOIN ab_voice a ON a.distinct_id IS NOT DISTINCT FROM f.distinct_id
@@ -62,7 +63,7 @@ joined AS (
     WHERE f.datelocaltimecomfirsta IS NOT NULL AND s.conversationstartedatconsta IS NOT NULL
       AND b.frequencysubcon IS DISTINCT FROM 'monthly'
 ),
-feature_rows AS (
+{p}feature_rows AS (
     SELECT {day_col_j} j.distinct_id, j.conversationid, j.app_versionconsta, j.conversationindexconsta,
         CAST(j.started_at AS TIMESTAMP) AS conversationstartedatconsta,
         CASE j.valueabonbvoi WHEN 'With Voice' THEN '1' WHEN 'No Voice' THEN '2' ELSE j.valueabonbvoi END AS valueabonbvoi,
@@ -72,8 +73,8 @@ feature_rows AS (
         CAST(floor(date_diff('second', j.installed_at, j.started_at) / 3600.0) AS BIGINT) AS hours_since_start,
         CAST(n.num_convo AS BIGINT) AS num_convo,
         CAST(floor(g.interval_since_last_s / 3600.0) AS BIGINT) AS hours_since_last
-    FROM joined j
-    LEFT JOIN gaps g ON g.distinct_id IS NOT DISTINCT FROM j.distinct_id
+    FROM {p}joined j
+    LEFT JOIN {p}gaps g ON g.distinct_id IS NOT DISTINCT FROM j.distinct_id
         AND g.conversationid IS NOT DISTINCT FROM j.conversationid {same_day_jg}
-    LEFT JOIN user_counts n ON n.distinct_id = j.distinct_id {same_day_jn}
+    LEFT JOIN {p}user_counts n ON n.distinct_id = j.distinct_id {same_day_jn}
 )

@@ -46,9 +46,25 @@ FEATURE_COLUMNS = (
 )
 
 
+DEDUP_VIEW = """parsed_dedup AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY event, json_extract_string(props, '$."$insert_id"')
+                                     ORDER BY landed_at, export_file, line_no) AS rn
+        FROM parsed)
+    WHERE json_extract_string(props, '$."$insert_id"') IS NULL OR rn = 1
+),
+"""
+
+
 @cache
-def event_views() -> str:
-    return (_HERE / "sources" / "event_views.sql").read_text()
+def event_views(deduplicated: bool = False) -> str:
+    """The event views; ``deduplicated`` types the events after collapsing resends by insert id."""
+    text = (_HERE / "sources" / "event_views.sql").read_text()
+    if deduplicated:
+        marker = "    FROM parsed\n    WHERE event IN ("
+        assert text.count(marker) == 1
+        text = text.replace("typed AS (", DEDUP_VIEW + "typed AS (").replace(marker, "    FROM parsed_dedup\n    WHERE event IN (")
+    return text
 
 
 def _path_cols(list_expr: str) -> str:
@@ -59,7 +75,7 @@ def _path_cols(list_expr: str) -> str:
 
 
 @cache
-def feature_views(daily: bool) -> str:
+def feature_views(daily: bool, prefix: str = "") -> str:
     """The feature views for the daily scope (date in every key) or the whole history."""
     text = (_HERE / "plans" / "feature_views.sql").read_text()
     body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
@@ -76,17 +92,21 @@ def feature_views(daily: bool) -> str:
         day_col="f.event_date AS event_date," if daily else "",
         day_col_j="j.event_date AS event_date," if daily else "",
         path_cols=_path_cols("j.pathscompletedconcom"),
+        p=prefix,
         **{k: (v if daily else "") for k, v in same.items()},
     )
 
 
-def with_views(select: str, features: str | None = None) -> str:
+def with_views(select: str, features: str | None = None, deduplicated: bool = False) -> str:
     """A full statement: the event views, optionally the feature views, then ``select``.
 
-    A ``select`` that starts with a comma adds its own views before its query.
+    ``features`` is 'daily', 'history' or 'both' (then named d_* and h_*).  A
+    ``select`` that starts with a comma adds its own views before its query.
     """
-    views = event_views()
-    if features is not None:
+    views = event_views(deduplicated)
+    if features == "both":
+        views += ",\n" + feature_views(True, "d_") + ",\n" + feature_views(False, "h_")
+    elif features is not None:
         views += ",\n" + feature_views(features == "daily")
     return f"WITH {views}\n{select.lstrip()}"
 
@@ -120,6 +140,29 @@ SUFFIX = (
 NORMALIZED = "regexp_replace(lower(property), '[$ *:-]', '', 'g')"
 
 
+RUNS_VIEW = """, day_rows AS (SELECT event_date, count(*) AS n FROM feature_rows GROUP BY ALL),
+resolved AS (
+    SELECT *,
+        CASE WHEN date_arg IS NULL THEN CAST(timezone('UTC', requested_at) AS DATE) - 1
+             WHEN regexp_full_match(date_arg, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+             THEN try(make_date(CAST(string_split(date_arg, '-')[3] AS BIGINT),
+                                CAST(string_split(date_arg, '-')[2] AS BIGINT),
+                                CAST(string_split(date_arg, '-')[1] AS BIGINT))) END AS run_date
+    FROM run_requests),
+runs AS (
+    SELECT r.*,
+        CASE WHEN r.date_arg IS NOT NULL AND r.run_date IS NULL THEN 'bad_date'
+             WHEN r.date_arg IS NULL AND (r.mode IS NULL OR r.mode NOT IN ('local', 'gcp', 'aws')) THEN 'bad_mode'
+             WHEN r.run_date NOT IN (SELECT event_date FROM parsed) THEN 'empty'
+             ELSE 'ok' END AS status,
+        CASE WHEN r.run_date IN (SELECT event_date FROM parsed)
+                  AND NOT (r.date_arg IS NOT NULL AND r.run_date IS NULL)
+                  AND NOT (r.date_arg IS NULL AND (r.mode IS NULL OR r.mode NOT IN ('local', 'gcp', 'aws')))
+             THEN coalesce(d.n, 0) END AS rows
+    FROM resolved r LEFT JOIN day_rows d ON d.event_date = r.run_date)
+"""
+
+
 def queries() -> dict[str, str]:
     """Job name to DuckDB statement."""
     a, b = SPAN
@@ -458,5 +501,36 @@ def queries() -> dict[str, str]:
             FROM range(TIMESTAMP '2025-01-25', TIMESTAMP '2025-05-06', INTERVAL 1 DAY) t(d)
             WHERE CAST(d AS DATE) NOT IN (SELECT DISTINCT event_date FROM parsed)"""
         ),
+        "history_features_deduplicated": with_views(
+            f"SELECT {FEATURE_COLUMNS} FROM feature_rows", "history", deduplicated=True
+        ),
+        "reconcile_daily_history": with_views(
+            f""", d_rows AS (SELECT {FEATURE_COLUMNS} FROM d_feature_rows WHERE event_date BETWEEN DATE '{a}' AND DATE '{b}'),
+            h_rows AS (SELECT {FEATURE_COLUMNS} FROM h_feature_rows),
+            one_sided AS (
+                SELECT DISTINCT distinct_id, conversationid FROM (SELECT * FROM d_rows EXCEPT SELECT * FROM h_rows)
+                UNION
+                SELECT DISTINCT distinct_id, conversationid FROM (SELECT * FROM h_rows EXCEPT SELECT * FROM d_rows)),
+            dk AS (SELECT distinct_id, conversationid, count(*) AS n FROM d_rows GROUP BY ALL),
+            hk AS (SELECT distinct_id, conversationid, count(*) AS n FROM h_rows GROUP BY ALL)
+            SELECT CASE WHEN dk.n IS NOT NULL THEN dk.distinct_id ELSE hk.distinct_id END AS distinct_id,
+                   CASE WHEN dk.n IS NOT NULL THEN dk.conversationid ELSE hk.conversationid END AS conversationid,
+                   CASE WHEN hk.n IS NULL THEN 'daily_only' WHEN dk.n IS NULL THEN 'history_only'
+                        WHEN EXISTS (SELECT 1 FROM one_sided o WHERE o.distinct_id IS NOT DISTINCT FROM dk.distinct_id
+                                     AND o.conversationid IS NOT DISTINCT FROM dk.conversationid) THEN 'changed'
+                        ELSE 'equal' END AS status,
+                   coalesce(dk.n, 0) AS daily_rows, coalesce(hk.n, 0) AS history_rows
+            FROM dk FULL JOIN hk ON dk.distinct_id IS NOT DISTINCT FROM hk.distinct_id
+                                AND dk.conversationid IS NOT DISTINCT FROM hk.conversationid""",
+            "both",
+        ),
+        "run_requested_days": with_views(RUNS_VIEW + "SELECT run_id, requested_at, run_date, status, rows FROM runs", "daily"),
+        "publish_export": with_views(
+            RUNS_VIEW
+            + """SELECT run_id, requested_at, run_date,
+                   export_dir || CAST(run_date AS VARCHAR) || '-daily_export.csv' AS destination, rows
+            FROM runs WHERE status = 'ok' AND export_dir IS NOT NULL""",
+            "daily",
+        ),
     }
 
