@@ -133,6 +133,12 @@ def _integer(props: str, key: str) -> str:
     )
 
 
+def _list(props: str, key: str) -> str:
+    """'As list': the elements of a JSON array as text, else NULL."""
+    path = f"'$.\"{key}\"'"
+    return f"CASE WHEN json_type({props}, {path}) = 'ARRAY' THEN json_extract_string({props}, {path[:-1]}[*]') END"
+
+
 SUFFIX = (
     "regexp_replace(array_to_string(list_transform(list_filter(regexp_split_to_array(lower(event), "
     "'[\\s\\x{00A0}]+'), lambda w: w <> ''), lambda w: w[1:3]), ''), '[_/*-]', '', 'g')"
@@ -178,6 +184,31 @@ def queries() -> dict[str, str]:
         "first_start_table": with_views("SELECT * FROM first_starts"),
         "conversation_start_table": with_views("SELECT * FROM starts"),
         "ab_voice_table": with_views("SELECT * FROM ab_voice"),
+        "conversation_completed_table": with_views(
+            f"""SELECT export_file, line_no, event_date, distinct_id,
+                   json_extract_string(props, '$."Conversation ID"') AS conversationid,
+                   {_integer("props", "Conversation Index")} AS conversationindexconcom,
+                   json_extract_string(props, '$."Conversation Started at"') AS conversationstartedatconcom,
+                   {_list("props", "Paths Completed")} AS pathscompletedconcom,
+                   {_list("props", "Units Shown")} AS unitsshownconcom,
+                   {_integer("props", "Duration (s)")} AS "duration(s)concom",
+                   {_integer("props", "Emotion Before Scaled")} AS emotionbeforescaledconcom,
+                   {_integer("props", "Emotion After Scaled")} AS emotionafterscaledconcom,
+                   {_integer("props", "Emotional Delta Scaled")} AS emotionaldeltascaledconcom,
+                   json_extract_string(props, '$."Last Unit"') AS lastunitconcom
+            FROM parsed WHERE event = 'Conversation Completed'"""
+        ),
+        "flatten_properties_dynamic": with_views(
+            f"""PIVOT (
+                SELECT export_file, line_no, event_date, event AS eventconcom, e.key AS property, e.value,
+                       CASE WHEN {NORMALIZED} IN ('distinct_id', 'conversationid') THEN {NORMALIZED}
+                            ELSE {NORMALIZED} || {SUFFIX} END AS column_name
+                FROM (SELECT *, unnest(map_entries(properties)) AS e FROM parsed_events
+                      WHERE event = 'Conversation Completed'),
+                     (SELECT e.key AS property))
+            ON column_name USING first(value)
+            GROUP BY export_file, line_no, event_date, eventconcom"""
+        ),
         "subscription_table": with_views("SELECT * FROM subscriptions"),
         "quarantine_bad_lines": with_views(
             "SELECT export_file, line_no, landed_at, reason, line FROM classified WHERE reason IS NOT NULL"

@@ -90,6 +90,24 @@ def test_golden_day(spark):
     assert by_conv["c1"]["datelocaltimecomfirsta"] == dt.datetime(2019, 11, 1, 17, 41, 44)
 
 
+def test_extended_day_adds_unlisted_labels(spark):
+    events = GOLDEN + [
+        (CC, "u4", "c6", 1, "2019-11-01T18:05:00", {"Paths Completed": ["Body Scan", "mood tracking", "Mood Tracking"]})
+    ]
+    tables = build(spark, events)
+    plain = daily_features(tables, VOCAB, DAY)
+    wide = daily_features(tables, VOCAB, DAY, extend=True)
+    # 'mood tracking' names the template's own column; only 'Body Scan' is new.
+    assert [c for c in wide.columns if c not in plain.columns] == ["path_body_scan"]
+    paths = [c for c in wide.columns if c.startswith("path_")]
+    assert paths == sorted(paths)
+    rows = {r["conversationid"]: r for r in wide.collect()}
+    assert rows["c6"]["path_body_scan"] == 1 and rows["c6"]["path_mood_tracking"] == 1
+    assert all(r["path_body_scan"] == 0 for c, r in rows.items() if c != "c6")
+    same = sorted(repr(tuple(r)) for r in wide.select(*plain.columns).collect())
+    assert same == sorted(repr(tuple(r)) for r in plain.collect())
+
+
 def test_monthly_filter_keeps_counts_and_gaps(spark):
     events = [
         (FS, "u1", None, None, "2019-11-01T09:00:00", None),
