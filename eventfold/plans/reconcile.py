@@ -3,8 +3,10 @@
 The daily scope loses conversations whose user installed on another day and
 counts conversations per day, so the two tables differ.  Each (user,
 conversation) key is classified by comparing the *set* of its distinct feature
-rows on both sides.  Sets are compared with set operations over rows, never by
-gathering a key's rows into one place.
+rows on both sides.  Both tables are tagged by side and unioned once; grouping
+on every column (NULLs group together) counts each distinct row per side, and a
+second grouping on the key rolls those counts up.  Each side is read once, both
+aggregations combine map-side, and no key's rows are gathered into one place.
 """
 
 from __future__ import annotations
@@ -12,40 +14,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.operators.joins import join_on_keys
-
 KEYS = ["distinct_id", "conversationid"]
 
 
 def reconcile_daily_history(daily: DataFrame, history: DataFrame) -> DataFrame:
     """One row per key on either side: status equal / changed / daily_only / history_only and row counts."""
     d = daily.drop("event_date")
-    h = history.select(*d.columns)
-    d_rows = d.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("daily_rows"))
-    h_rows = h.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("history_rows"))
-    one_sided = d.subtract(h).select(*KEYS).union(h.subtract(d).select(*KEYS)).distinct()
-
-    # A full join keeps the left keys, which are NULL on history-only rows: take them from the right there.
-    right = h_rows.select(*[F.col(k).alias(f"_hk_{k}") for k in KEYS], "history_rows")
-    keyed = (
-        d_rows.withColumn("_d", F.lit(True))
-        .join(
-            right,
-            F.col("distinct_id").eqNullSafe(F.col("_hk_distinct_id"))
-            & F.col("conversationid").eqNullSafe(F.col("_hk_conversationid")),
-            "full",
-        )
-        .select(
-            *[F.when(F.col("_d"), F.col(k)).otherwise(F.col(f"_hk_{k}")).alias(k) for k in KEYS],
-            F.coalesce("daily_rows", F.lit(0)).cast("bigint").alias("daily_rows"),
-            F.coalesce("history_rows", F.lit(0)).cast("bigint").alias("history_rows"),
-        )
+    cols = d.columns
+    both = d.withColumn("_daily", F.lit(1)).unionByName(history.select(*cols).withColumn("_daily", F.lit(0)))
+    per_row = both.groupBy(*cols).agg(
+        F.sum("_daily").alias("daily_rows"),
+        F.sum(1 - F.col("_daily")).alias("history_rows"),
+    )
+    per_key = per_row.groupBy(*KEYS).agg(
+        F.sum("daily_rows").cast("bigint").alias("daily_rows"),
+        F.sum("history_rows").cast("bigint").alias("history_rows"),
+        F.max((F.col("daily_rows") == 0) != (F.col("history_rows") == 0)).alias("_diff"),
     )
-    flagged = join_on_keys(keyed, one_sided.withColumn("_diff", F.lit(True)), KEYS, how="left")
     status = (
         F.when(F.col("history_rows") == 0, F.lit("daily_only"))
         .when(F.col("daily_rows") == 0, F.lit("history_only"))
         .when(F.col("_diff"), F.lit("changed"))
         .otherwise(F.lit("equal"))
     )
-    return flagged.select(*KEYS, status.alias("status"), "daily_rows", "history_rows")
+    return per_key.select(*KEYS, status.alias("status"), "daily_rows", "history_rows")
