@@ -7,10 +7,14 @@ import uuid
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from eventfold import spec
+from eventfold.operators.checks import select_required
 from eventfold.plans.runs import local_target, resolve_requests
 from eventfold.session import shared_dir
 from eventfold.sinks.tables import drop_partitions, export_daily_csv, read_daily_csv
+from eventfold.sources.vocabulary import template_vocabulary
 
 VOCAB = ["path_goals", "path_n"]
 
@@ -43,6 +47,22 @@ def test_csv_round_trip_and_day_replacement(spark):
     assert read_daily_csv(spark, path, spec.feature_ddl(VOCAB)).count() == 0
 
 
+def test_template_vocabulary_reads_an_earlier_export_header(spark):
+    path = f"{shared_dir(spark)}/template-test-{uuid.uuid4().hex[:8]}"
+    header = ["distinct_id", "path_worry_sorting", "conversationid", "path_n", "path_body_scan", "hours_since_last"]
+    spark.createDataFrame([("u1", 0, "c1", 1, 0, 2)], ", ".join(f"`{c}` STRING" for c in header)).coalesce(1).write.option(
+        "header", True
+    ).option("sep", ";").csv(path)
+    assert template_vocabulary(spark, path) == ["path_body_scan", "path_n", "path_worry_sorting"]
+
+
+def test_select_required_names_every_missing_column(spark):
+    df = spark.createDataFrame([("u1", "c1")], "distinct_id STRING, conversationid STRING")
+    assert select_required(df, ["conversationid"]).columns == ["conversationid"]
+    with pytest.raises(ValueError, match="frequencysubcon, valueabonbvoi"):
+        select_required(df, ["distinct_id", "frequencysubcon", "valueabonbvoi"])
+
+
 def test_resolve_requests(spark):
     at = dt.datetime(2025, 3, 11, 6, 0, 30, tzinfo=dt.timezone.utc)
     rows = [
