@@ -486,3 +486,12 @@ def feature_row_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     daily = features.backfill_features(log.staged, log.vocabulary, spec.SPAN_FIRST_DAY, spec.SPAN_LAST_DAY)
     return reports.feature_row_fanout(daily)
+
+
+def feature_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day of the span, the shape of the daily feature rows (volumes, arm mix, bad times, ranges)."""
+    log = _log(spark, data_dir)
+    span = F.col("event_date").between(F.lit(spec.SPAN_FIRST_DAY).cast("date"), F.lit(spec.SPAN_LAST_DAY).cast("date"))
+    days = log.staged.projection.where(span).select("event_date").distinct()
+    daily = features.backfill_features(log.staged, log.vocabulary, spec.SPAN_FIRST_DAY, spec.SPAN_LAST_DAY)
+    return reports.feature_day_profile(daily, days)

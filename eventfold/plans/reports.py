@@ -364,3 +364,37 @@ def approx_gap_quantiles(backfill: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("event_date", "n", F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p90"))
     )
+
+
+def feature_day_profile(daily: DataFrame, days: DataFrame) -> DataFrame:
+    """Per day of ``days``, the shape of the day's feature rows: a drift monitor to read before publishing.
+
+    Rows, users and conversations; how many rows carry each voice arm or none, a subscription, or a
+    malformed time; the range of hours since install and the mean conversation count.  A day
+    without feature rows shows zeros and NULL ranges.
+    """
+    arm = F.col("valueabonbvoi")
+    agg = daily.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("distinct_id").alias("users"),
+        F.count_distinct("conversationid").alias("conversations"),
+        F.count_if(arm == F.lit(spec.VOICE_ARM_CODES["With Voice"])).alias("voice_rows"),
+        F.count_if(arm == F.lit(spec.VOICE_ARM_CODES["No Voice"])).alias("no_voice_rows"),
+        F.count_if(arm.isNull()).alias("unassigned_rows"),
+        F.count_if(F.col("frequencysubcon").isNotNull()).alias("subscribed_rows"),
+        F.count_if(F.col("conversationstartedatconsta").isNull() | F.col("datelocaltimecomfirsta").isNull()).alias(
+            "bad_time_rows"
+        ),
+        F.min("hours_since_start").alias("min_hours_since_start"),
+        F.max("hours_since_start").alias("max_hours_since_start"),
+        F.avg("num_convo").alias("mean_num_convo"),
+    )
+    counts = ["rows", "users", "conversations", "voice_rows", "no_voice_rows", "unassigned_rows", "subscribed_rows",
+              "bad_time_rows"]
+    return days.join(agg, "event_date", "left").select(
+        "event_date",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+        "min_hours_since_start",
+        "max_hours_since_start",
+        "mean_num_convo",
+    )

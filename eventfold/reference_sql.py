@@ -350,6 +350,23 @@ def queries() -> dict[str, str]:
             GROUP BY ALL HAVING count(*) > 1""",
             "daily",
         ),
+        "feature_day_profile": with_views(
+            f"""SELECT d.event_date, count(f.event_date) AS rows,
+                   count(DISTINCT f.distinct_id) AS users, count(DISTINCT f.conversationid) AS conversations,
+                   count(f.event_date) FILTER (WHERE f.valueabonbvoi = '1') AS voice_rows,
+                   count(f.event_date) FILTER (WHERE f.valueabonbvoi = '2') AS no_voice_rows,
+                   count(f.event_date) FILTER (WHERE f.valueabonbvoi IS NULL) AS unassigned_rows,
+                   count(f.event_date) FILTER (WHERE f.frequencysubcon IS NOT NULL) AS subscribed_rows,
+                   count(f.event_date) FILTER (WHERE f.conversationstartedatconsta IS NULL
+                                                OR f.datelocaltimecomfirsta IS NULL) AS bad_time_rows,
+                   min(f.hours_since_start) AS min_hours_since_start,
+                   max(f.hours_since_start) AS max_hours_since_start,
+                   avg(f.num_convo) AS mean_num_convo
+            FROM (SELECT DISTINCT event_date FROM typed WHERE event_date BETWEEN DATE '{a}' AND DATE '{b}') d
+            LEFT JOIN feature_rows f ON f.event_date = d.event_date
+            GROUP BY ALL""",
+            "daily",
+        ),
         "conversion_funnel_daily": with_views(
             """SELECT d.event_date,
                    count(DISTINCT t.distinct_id) FILTER (WHERE t.event = 'Company First Start') AS installed,
