@@ -2,7 +2,7 @@
 
 Each report is one or two aggregations.  Heavy users are expected: distinct
 counts aggregate first on (group, value), and approximate variants use
-fixed-size sketches, so no report gathers a user's rows into one task.
+bounded-size sketches, so no report gathers a user's rows into one task.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from eventfold.operators.joins import join_on_keys
 from eventfold.operators.typed import EventTables
 from eventfold.sources.export_lines import export_day
 
-# Relative standard deviation of the distinct-count sketches: 1%, so a 5% error is five deviations.
-SKETCH_RSD = 0.01
+# log2 of the distinct-count sketches' register count (HLL, DataSketches).  A group below about 1.5k distinct
+# values keeps exact 26-bit coupons, so small groups count exactly even when two values share leading hash bits;
+# larger groups get 2^14 registers, a relative error of about 0.8%, so 5% is six deviations.
+SKETCH_LG_K = 14
 # Accuracy of the percentile sketch: rank error at most n / 10000.
 PERCENTILE_ACCURACY = 10000
 
@@ -338,11 +340,11 @@ def feature_row_fanout(backfill: DataFrame) -> DataFrame:
 
 
 def approx_daily_active_users(events: DataFrame) -> DataFrame:
-    """Approximate distinct users per day and analytic event type (HyperLogLog++, about 1% error)."""
+    """Approximate distinct users per day and analytic event type (an HLL sketch per group)."""
     return (
         events.where(F.col("event").isin(*spec.ANALYTIC_EVENTS))
         .groupBy("event_date", "event")
-        .agg(F.approx_count_distinct("distinct_id", rsd=SKETCH_RSD).cast("double").alias("users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("distinct_id", SKETCH_LG_K)).cast("double").alias("users"))
     )
 
 
@@ -351,7 +353,7 @@ def approx_conversations_per_user(tables: EventTables) -> DataFrame:
     return (
         tables.starts.where(F.col("distinct_id").isNotNull())
         .groupBy("distinct_id")
-        .agg(F.approx_count_distinct("conversationid", rsd=SKETCH_RSD).cast("double").alias("conversations"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("conversationid", SKETCH_LG_K)).cast("double").alias("conversations"))
     )
 
 
