@@ -48,9 +48,9 @@ def stage_raw_events(events: DataFrame, path: str, run_id: str, day) -> DataFram
     """
     d = F.lit(day).cast("date")
     tagged = events.where(F.col("event_date") == d).withColumn("run_id", F.lit(run_id))
+    # No shuffle before the write: each task writes its own slice of the day, so a day is never one task.
     (
-        tagged.repartition("event_date")
-        .write.mode("overwrite")
+        tagged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date", "run_id")
         .parquet(path)

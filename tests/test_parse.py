@@ -6,7 +6,7 @@ import datetime as dt
 
 from conftest import lines_frame
 
-from eventfold.sources.export_lines import one_landing_per_line, parse_lines, quarantine_lines
+from eventfold.sources.export_lines import lines_for_event_days, one_landing_per_line, parse_lines, quarantine_lines
 
 EARLY = dt.datetime(2025, 3, 11, 4, 0, tzinfo=dt.timezone.utc)
 LATE = dt.datetime(2025, 3, 12, 4, 0, tzinfo=dt.timezone.utc)
@@ -64,3 +64,10 @@ def test_every_line_lands_in_exactly_one_output(spark, data_root):
     assert events.intersect(bad).count() == 0
     assert events.union(bad).exceptAll(lines).count() == 0
     assert lines.exceptAll(events.union(bad)).count() == 0
+
+
+def test_lines_for_event_days_reads_the_days_and_their_lateness_window(spark):
+    days = ["2025-03-09", "2025-03-10", "2025-03-12", "2025-03-16", "2025-03-17"]
+    rows = [(f"exports/{d}/all_events_a.jsonl", 1, None, '{"event":"x","properties":{"time":1}}') for d in days]
+    kept = lines_for_event_days(lines_frame(spark, rows), "2025-03-10", "2025-03-10").select("export_file").collect()
+    assert sorted(r[0][8:18] for r in kept) == ["2025-03-10", "2025-03-12", "2025-03-16"]
