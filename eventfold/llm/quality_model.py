@@ -176,13 +176,13 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX
     return vectors, network
 
 
-def score_quality(documents: DataFrame, vectors: np.ndarray, network: Network) -> DataFrame:
-    """The input's columns and `score`, the calibrated probability that a text is good. Only the text is looked at.
+def score_quality(documents: DataFrame, vectors: np.ndarray, network: Network, name: str = "score") -> DataFrame:
+    """The input's columns and the calibrated probability that a text is good. Only the text is looked at.
 
-    A column named score is replaced.
+    `name` is the new column; a column of that name in the input is replaced.
     """
-    documents = documents.drop("score")
-    schema = StructType([*documents.schema.fields, StructField("score", DoubleType())])
+    documents = documents.drop(name)
+    schema = StructType([*documents.schema.fields, StructField(name, DoubleType())])
     names = schema.names
     shared = documents.sparkSession.sparkContext.broadcast((vectors, network))  # 2 MB at any scale
 
@@ -195,6 +195,12 @@ def score_quality(documents: DataFrame, vectors: np.ndarray, network: Network) -
     return documents.mapInArrow(score, schema)
 
 
+def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents with a score of at least KEEP_FROM, their columns unchanged."""
+    scored = score_quality(documents, *fit_quality(documents, labels), name="_quality_score")
+    return scored.where(F.col("_quality_score") >= KEEP_FROM).select(*documents.columns)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document: doc_id, held_out, score, predicted (1 from KEEP_FROM on)."""
     documents = read_documents(spark, data_dir).select("doc_id", "text")
