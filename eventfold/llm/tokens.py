@@ -56,13 +56,17 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets): text i has ids[offsets[i]:offsets[i + 1]]. Null and empty texts have none."""
         codes, ends, distinct = coded_words(texts)
+        ids, starts = self.encode_words(codes, distinct)
+        return ids, starts[ends]
+
+    def encode_words(self, codes: np.ndarray, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of coded words in turn, and where each word's ids start, with the end appended."""
         # Signs after a word are pieces of their own, so words with and without them share one entry of the memo.
         parts = pc.replace_substring_regex(pc.ascii_lower(distinct), SIGNS_BEHIND, r"\1 \2")
         part_codes, part_ends, pieces = coded_words(parts)
         ids, starts = self.memo.spread(part_codes, pieces)
         bounds = starts[part_ends]
-        ids, starts = lay_out(ids, bounds[:-1], np.diff(bounds), codes)
-        return ids, starts[ends]
+        return lay_out(ids, bounds[:-1], np.diff(bounds), codes)
 
 
 def byte_letters() -> list[str]:
