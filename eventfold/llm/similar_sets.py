@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.llm.components import smallest_reachable
+from eventfold.llm.row_filter import listed_rows
 from eventfold.llm.texts import read_documents, staged
 from eventfold.llm.words import coded_words, lay_out, text_steps
 
@@ -242,9 +243,9 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: (i != own) | (F.col("blocks") == 1))
     spread = sized.join(blocks, "component").withColumn("other", F.explode(others))
-    spread = spread.select(F.col("doc_id").alias("_id"), F.col("p1").alias("_p1"),
-                           F.xxhash64("component", F.least(own, "other"), F.greatest(own, "other")).alias("part"))
+    spread = spread.select(F.col("doc_id").alias("_id"), F.xxhash64("component", F.least(own, "other"), F.greatest(own, "other")).alias("part"))
     texts = documents.selectExpr("cast(doc_id as long) doc_id", "text")
+    texts = listed_rows(texts, "doc_id", spread.select("_id"))
     chosen = texts.join(spread, F.col("doc_id") == F.col("_id")).select("part", "doc_id", "text")
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = _exact_links(chosen.repartition(tasks, "part").sortWithinPartitions("part"), width, percent)

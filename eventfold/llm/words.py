@@ -19,11 +19,13 @@ STEP_BYTES = 4 << 20
 MEMO_WORDS = 1_000_000
 
 
-def text_steps(batches: Iterator[pa.RecordBatch], column: str = "text", rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of at most `rows` rows with about STEP_BYTES of text, always at least one row."""
+def text_steps(
+    batches: Iterator[pa.RecordBatch], column: str = "text", rows: int = 1 << 16, size: int = STEP_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of at most `rows` rows with about `size` bytes of text, always at least one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        step, group = np.cumsum(sizes, dtype=np.int64) // STEP_BYTES, np.arange(len(sizes)) // rows
+        step, group = np.cumsum(sizes, dtype=np.int64) // size, np.arange(len(sizes)) // rows
         edges = np.flatnonzero((np.diff(step) > 0) | (np.diff(group) > 0)) + 1
         for a, b in zip([0, *edges], [*edges, batch.num_rows], strict=True):
             if b > a:
