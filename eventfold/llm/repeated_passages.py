@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfold.llm.row_filter import listed_rows
 from eventfold.llm.similar_sets import mixed
 from eventfold.llm.suffix_sort import suffix_array
 from eventfold.llm.texts import read_documents, staged
@@ -35,8 +36,9 @@ SIDE = LENGTH - GRAM  # bytes on each side of an anchor that its strings can rea
 WIDTH = 2 * SIDE + GRAM
 BLOCK = 16  # bytes per symbol of the suffix sort
 RUN = (LENGTH - BLOCK + 1) // BLOCK  # whole blocks in any string of LENGTH bytes
-SORTED_AT_ONCE = 10_000
-MOST_SURROUNDINGS = 100_000
+SORTED_AT_ONCE = 4_000
+STEP = 1 << 20  # bytes of text at once: hashing takes about a hundred times as much memory
+MOST_SURROUNDINGS = 30_000
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -56,7 +58,7 @@ class RollingHash:
 
     def __init__(self, values: np.ndarray):
         if len(self.up) < len(values) + 1:
-            n = 2 * len(values) + 1
+            n = len(values) * 5 // 4 + 1
             RollingHash.up, RollingHash.down = _powers(BASE, n), _powers(pow(BASE, -1, 2**64), n)
         self.sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(mixed(values.astype(np.uint64)) * self.up[: len(values)], out=self.sums[1:])
@@ -111,7 +113,7 @@ def find_anchors(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for step in text_steps(batches):
+    for step in text_steps(batches, size=STEP):
         found = find_anchors(*_text_bytes(step.column("text")))
         keys = step.column("row_key").to_numpy()[found.pop("text")]
         yield pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, found.values())], ["row_key", *found])
@@ -132,23 +134,20 @@ def repeats_around(groups: np.ndarray, low: np.ndarray, bodies: pa.Array) -> tup
     same = runs[full[1:]] == runs[full[:-1]]
     repeated = np.zeros(len(symbols), bool)
     repeated[full[1:][same]] = repeated[full[:-1][same]] = True
-    start = np.flatnonzero(repeated)
-    i, block = np.divmod(start, WIDTH // BLOCK)
-    # A string that begins up to BLOCK - 1 bytes before a block holds RUN whole blocks from there on.
-    x = (block * BLOCK)[:, None] - np.arange(BLOCK)
-    i = np.repeat(i, BLOCK)
-    x = x.ravel()
-    real = (x >= SIDE + low[i]) & (x + LENGTH <= SIDE + low[i] + size[i]) & (x <= SIDE)
-    i, x = i[real], x[real]
-    rolling, at = RollingHash(table.ravel()), i * WIDTH + x
-    # Equal strings have their anchor at the same place; one string near two equal anchors is no repeat of itself.
-    strings = mixed(groups[i].view(np.uint64) + x.astype(np.uint64)) + rolling.of(at, at + LENGTH)
-    _, which, n = np.unique(strings, return_inverse=True, return_counts=True)
-    twice = n[which] > 1
-    i, x = i[twice], x[twice]
+    table_hashes = RollingHash(table.ravel())
     first, last = np.full(k, WIDTH), np.full(k, -1)
-    np.minimum.at(first, i, x)
-    np.maximum.at(last, i, x)
+    for block, column in enumerate(repeated.reshape(k, -1).T):
+        # A string that begins up to BLOCK - 1 bytes before a block holds RUN whole blocks from there on. Equal strings
+        # have their anchor at the same place, so each place is compared on its own.
+        found = np.flatnonzero(column)
+        for x in range(max(block * BLOCK - BLOCK + 1, 0), min(block * BLOCK, SIDE) + 1):
+            i = found[(x >= SIDE + low[found]) & (x + LENGTH <= SIDE + low[found] + size[found])]
+            at = i * WIDTH + x
+            strings = mixed(groups[i].view(np.uint64)) + table_hashes.of(at, at + LENGTH)
+            _, which, n = np.unique(strings, return_inverse=True, return_counts=True)
+            twice = i[n[which] > 1]
+            first[twice] = np.minimum(first[twice], x)
+            last[twice] = np.maximum(last[twice], x)
     rows = np.flatnonzero(last >= 0)
     return rows, first[rows] - SIDE, last[rows] + LENGTH - SIDE
 
@@ -198,7 +197,7 @@ def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every string of LENGTH bytes in the given surroundings, by hash."""
     for batch in batches:
-        for step in (batch.slice(a, 4096) for a in range(0, batch.num_rows, 4096)):
+        for step in (batch.slice(a, 1024) for a in range(0, batch.num_rows, 1024)):
             data, ends = _text_bytes(pc.cast(step.column("body"), pa.binary()))
             count = np.maximum(np.diff(ends) - LENGTH + 1, 0)
             i = np.repeat(np.arange(len(count)), count)
@@ -229,7 +228,8 @@ def repeated_spans(keyed: DataFrame, most_surroundings: int = MOST_SURROUNDINGS)
         F.struct("p.pos", "p.low", "p.high", "anchor", (F.col("kinds") > most_surroundings).alias("many")).alias("place"),
     )
     lists = open_ones.groupBy("_key").agg(F.collect_list("place").alias("places"))  # bounded by a text's length
-    chosen = keyed.join(lists, F.col("row_key") == F.col("_key")).select("row_key", "text", "places")
+    lists = staged(lists, "places-by-text")
+    chosen = listed_rows(keyed, "row_key", lists.select("_key")).join(lists, F.col("row_key") == F.col("_key")).select("row_key", "text", "places")
     fields = "row_key long, pos long, anchor long, low long, many boolean, body binary"
     bodies = staged(chosen.mapInArrow(_bodies, fields), "surrounding-bytes")
     tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -273,9 +273,14 @@ def remove_repeated(documents: DataFrame, most_surroundings: int = MOST_SURROUND
     keyed = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
     spans = repeated_spans(keyed.select("row_key", "text"), most_surroundings)
     listed = spans.groupBy(F.col("row_key").alias("_key")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    joined = keyed.join(listed, F.col("row_key") == F.col("_key"), "left").select("doc_id", "text", "spans")
+    listed = staged(listed, "spans-by-text")
+    touched = listed_rows(keyed, "row_key", listed.select("_key"))
+    joined = touched.join(listed, F.col("row_key") == F.col("_key"), "left").select("doc_id", "text", "spans")
+    # Texts without a repeated stretch stay where they are.
+    untouched = listed_rows(keyed, "row_key", listed.select("_key"), others=True).select("doc_id", "text", F.lit(None).alias("spans"))
+    untouched = untouched.withColumn("spans", F.col("spans").cast(listed.schema["spans"].dataType))
     fields = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<array<long>>"
-    return joined.mapInArrow(_cut, fields)
+    return joined.mapInArrow(_cut, fields).unionByName(untouched.mapInArrow(_cut, fields))
 
 
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
