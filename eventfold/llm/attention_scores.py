@@ -216,7 +216,7 @@ def _counts(training: DataFrame, tokenizer_path: str) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(met), bool)), pa.array(met), pa.array(per_id[met])], ["is_word", "key", "n"])
 
     rows = training.select("text").mapInArrow(count, "is_word boolean, key long, n long")
-    return rows.groupBy("is_word", "key").agg(F.sum("n").alias("n"))
+    return rows.where("n > 0").groupBy("is_word", "key").agg(F.sum("n").alias("n"))
 
 
 def _fit(training: DataFrame, tokenizer_path: str, per_id: np.ndarray) -> tuple[AttentionModel, Vocabulary]:
