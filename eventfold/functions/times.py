@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A well-formed local time: four-digit year, then one- or two-digit fields, 'T' between date and time.
-LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 SECONDS_PER_HOUR = 3600
 

@@ -29,10 +29,13 @@ def as_integer(props: Column, key: str) -> Column:
 
 
 def as_list_text(text: Column) -> Column:
-    """ARRAY<STRING> of a JSON array held as text; NULL when the text is not an array."""
-    return F.when(text.startswith("["), F.from_json(text, "array<string>"))
+    """ARRAY<STRING> of a JSON array of strings held as text; NULL for anything else, a null element included."""
+    kind = F.schema_of_variant(F.try_parse_json(text))
+    items = F.from_json(text, "array<string>")
+    strings = kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.exists(items, lambda x: x.isNull())
+    return F.when(text.startswith("[") & strings, items)
 
 
 def as_list(props: Column, key: str) -> Column:
-    """The property as ARRAY<STRING> when it is a JSON array, else NULL."""
+    """The property as ARRAY<STRING> when it is a JSON array of strings, else NULL."""
     return as_list_text(as_text(props, key))

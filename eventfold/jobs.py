@@ -44,16 +44,14 @@ class EventLog:
 
     spark: SparkSession
     data_dir: str
-    event_days: tuple[str, str] | None = None
 
     def path(self, table: str) -> str:
         return f"{self.data_dir.rstrip('/')}/{table}.parquet"
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The landed lines; with ``event_days``, only the export files that can hold those days' events."""
-        lines = src.read_export_lines(self.spark, self.path("export_lines"))
-        return src.lines_for_event_days(lines, *self.event_days) if self.event_days else lines
+        """All landed lines: an event may arrive in the file of any later or earlier export day."""
+        return src.read_export_lines(self.spark, self.path("export_lines"))
 
     @cached_property
     def latest_lines(self) -> DataFrame:
@@ -90,9 +88,9 @@ class EventLog:
         return self.tables.staged(scratch_path(self.spark, "analytic-events"))
 
 
-def _log(spark: SparkSession, data_dir: str, first_day: str | None = None, last_day: str | None = None) -> EventLog:
-    """The event log of a folder; a job that only reads events of first_day .. last_day names them."""
-    return EventLog(spark, data_dir, (first_day, last_day) if first_day else None)
+def _log(spark: SparkSession, data_dir: str) -> EventLog:
+    """The event log of a folder."""
+    return EventLog(spark, data_dir)
 
 
 # Scans, sources and sinks ---------------------------------------------------------------
@@ -116,7 +114,7 @@ def scan_events_by_date_and_name(
     names=spec.ANALYTIC_EVENTS,
 ) -> DataFrame:
     """Parsed events of a date range and exact event names."""
-    return src.select_events(_log(spark, data_dir, first_day, last_day).events, first_day, last_day, names)
+    return src.select_events(_log(spark, data_dir).events, first_day, last_day, names)
 
 
 def require_nonempty(
@@ -136,7 +134,7 @@ def stage_raw_events(
 ) -> DataFrame:
     """Stage a run's raw input of one day under its run id; returns the written partition."""
     target = path or scratch_path(spark, "raw-events-staging")
-    return sinks.stage_raw_events(_log(spark, data_dir, day, day).events, target, run_id, day)
+    return sinks.stage_raw_events(_log(spark, data_dir).events, target, run_id, day)
 
 
 def export_daily_csv(
@@ -147,7 +145,7 @@ def export_daily_csv(
     path: str | None = None,
 ) -> DataFrame:
     """Write one headed CSV per day of the range and read the whole range back with declared types."""
-    log = _log(spark, data_dir, first_day, last_day)
+    log = _log(spark, data_dir)
     target = path or scratch_path(spark, "daily-export")
     daily = features.backfill_features(log.staged, log.vocabulary, first_day, last_day)
     sinks.export_daily_csv(daily, target, first_day, last_day)
@@ -283,14 +281,14 @@ def daily_features(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -
 
     Fails on an empty day.
     """
-    log = _log(spark, data_dir, day, day)
+    log = _log(spark, data_dir)
     checks.require_nonempty(spark, log.events, day, day)
     return features.daily_features(log.staged, log.vocabulary, day)
 
 
 def daily_features_extended(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """One day's feature table where labels outside the template add their own columns."""
-    log = _log(spark, data_dir, day, day)
+    log = _log(spark, data_dir)
     checks.require_nonempty(spark, log.events, day, day)
     return features.daily_features(log.staged, log.vocabulary, day, extend=True)
 
@@ -299,7 +297,7 @@ def backfill_features(
     spark: SparkSession, data_dir: str, first_day: str = spec.SPAN_FIRST_DAY, last_day: str = spec.SPAN_LAST_DAY
 ) -> DataFrame:
     """Every day of a range computed on its own, in one job."""
-    log = _log(spark, data_dir, first_day, last_day)
+    log = _log(spark, data_dir)
     return features.backfill_features(log.staged, log.vocabulary, first_day, last_day)
 
 
@@ -328,7 +326,7 @@ def reconcile_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shift_timestamps(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, n: int = DEFAULT_SHIFT_DAYS) -> DataFrame:
     """One day's feature rows with both times moved by n calendar days."""
-    log = _log(spark, data_dir, day, day)
+    log = _log(spark, data_dir)
     return features.shift_feature_times(features.daily_features(log.staged, log.vocabulary, day), n)
 
 

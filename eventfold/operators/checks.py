@@ -134,7 +134,9 @@ def time_format_audit(events: DataFrame, fields=TIME_FIELDS) -> DataFrame:
 def retention_days(text) -> F.Column:
     """Retention in days from its text setting: the integer it names, at least five; five if unreadable."""
     t = F.trim(text if isinstance(text, F.Column) else F.lit(text))
-    n = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    # A number beyond BIGINT keeps everything, or names the minimum if it is negative.
+    huge = F.when(t.startswith("-"), F.lit(0)).otherwise(F.lit(2**63 - 1))
+    n = F.when(t.rlike(r"^[+-]?[0-9]+\z"), F.coalesce(t.try_cast("bigint"), huge))
     return F.greatest(F.coalesce(n, F.lit(spec.MIN_RETENTION_DAYS)), F.lit(spec.MIN_RETENTION_DAYS))
 
 

@@ -11,12 +11,9 @@ with the first reason that applies.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventfold import spec
 from eventfold.functions.times import unix_date
 from eventfold.functions.values import as_integer_text
 
@@ -24,7 +21,8 @@ EXPORT_LINES_COLUMNS = ("export_file", "line_no", "landed_at", "line")
 EXPORT_LINES_DDL = "export_file STRING, line_no BIGINT, landed_at TIMESTAMP, line STRING"
 
 # The declared line schema: the event name keeps its JSON type, properties keep text values.
-LINE_SCHEMA = "event VARIANT, properties MAP<STRING,STRING>"
+LINE_SCHEMA = "ARRAY<STRUCT<event: VARIANT, properties: MAP<STRING,STRING>>>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 PARSED_COLUMNS = (
     "export_file",
@@ -58,22 +56,6 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*EXPORT_LINES_COLUMNS)
 
 
-def lines_for_event_days(
-    lines: DataFrame, first_day, last_day, lateness_days: int = spec.MAX_LATENESS_DAYS
-) -> DataFrame:
-    """The lines of the export files that can hold events of ``first_day`` .. ``last_day``.
-
-    Files are named 'exports/<yyyy-MM-dd>/...' by export day, and an event is exported on its own day or
-    at most ``lateness_days`` later, so only export days ``first_day`` .. ``last_day + lateness_days`` are
-    read.  The bound is a string range on the path, which the Parquet scan pushes down to skip row groups;
-    a one-day job then reads a week of files instead of the whole history.
-    """
-    lo = dt.date.fromisoformat(str(first_day))
-    hi = dt.date.fromisoformat(str(last_day)) + dt.timedelta(days=lateness_days + 1)
-    path = F.col("export_file")
-    return lines.where((path >= F.lit(f"exports/{lo.isoformat()}/")) & (path < F.lit(f"exports/{hi.isoformat()}/")))
-
-
 def one_landing_per_line(lines: DataFrame, latest: bool = True) -> DataFrame:
     """Keep one row per ``(export_file, line_no)``: its latest (or earliest) landing.
 
@@ -93,7 +75,9 @@ def _classified(lines: DataFrame) -> DataFrame:
     generator.  The generator stops Catalyst from pushing the later filters on
     ``reason`` below the parse, which would repeat the parse inside the filter.
     """
-    parsed = lines.select(*EXPORT_LINES_COLUMNS, F.from_json(F.col("line"), LINE_SCHEMA).alias("_j"))
+    # As the only element of an array, a line must be one whole object: text behind it makes the array invalid.
+    listed = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), LINE_SCHEMA, STRICT_JSON)
+    parsed = lines.select(*EXPORT_LINES_COLUMNS, F.element_at(F.filter(F.array(listed), lambda x: F.size(x) == 1), 1)[0].alias("_j"))
     event_v = F.col("_j.event")
     props = F.col("_j.properties")
     time = as_integer_text(F.try_element_at(props, F.lit("time")))

@@ -43,9 +43,6 @@ SPAN_FIRST_DAY = "2025-02-01"
 SPAN_LAST_DAY = "2025-04-30"
 MIN_RETENTION_DAYS = 5
 
-# An event is exported in a file of its own day or of a later export day, at most this many days later.
-MAX_LATENESS_DAYS = 6
-
 # Job modes and the order of the DD-MM-YYYY run argument.
 RUN_MODES = ("local", "gcp", "aws")
 

@@ -15,7 +15,7 @@ VOCAB = sorted(
     ["path_acceptance", "path_goals", "path_journaling", "path_mood_after", "path_mood_tracking", "path_n",
      "path_thinking_traps", "path_thought_category", "path_thoughts"]
 )
-DAY = "2019-11-01"
+DAY = "2025-03-12"
 FS, CS, CC, AB, SC = (
     "Company First Start", "Conversation Started", "Conversation Completed", "A/B - Onboard - Voice",
     "Subscription Confirmed",
@@ -41,31 +41,25 @@ def build(spark, events):
             p["Conversation Started at"] = local
             p["Paths Completed"] = []
         p.update(extra or {})
-        rows.append(("exports/2019-11-01/all_events_t.jsonl", n, None, (event, p)))
+        rows.append(("exports/2025-03-12/all_events_t.jsonl", n, None, (event, p)))
     events_df = parse_lines(one_landing_per_line(lines_frame(spark, rows)))
     return EventTables.from_events(events_df)
 
 
-# A made-up day of four users, shaped like a real export.
-GOLDEN = [
-    (FS, "u1", None, None, "2019-11-01T17:41:44", None),
-    (AB, "u1", "c1", 0, "2019-11-01T17:41:46", {"Value": "With Voice"}),
-    (CS, "u1", "c1", 0, "2019-11-01T17:42:09", None),
-    (CS, "u1", "c2", 1, "2019-11-01T17:51:00", None),
-    (CC, "u1", "c2", 1, "2019-11-01T17:51:11", {"Paths Completed": ["Mood Tracking"]}),
-    (FS, "u2", None, None, "2019-11-01T17:51:55", None),
-    (AB, "u2", "c3", 0, "2019-11-01T17:51:56", {"Value": "No Voice"}),
-    (CS, "u2", "c3", 0, "2019-11-01T17:52:35", None),
-    (CC, "u2", "c3", 0, "2019-11-01T17:53:56", {"Paths Completed": ["Mood Tracking", "Journaling", "Thinking Traps",
-                                                                     "Thought Category", "Mood After", "Goals"]}),
-    (CS, "u2", "c4", 1, "2019-11-01T17:54:48", None),
-    (FS, "u3", None, None, "2019-11-01T17:58:15", None),
-    (FS, "u4", None, None, "2019-11-01T18:01:31", None),
-    (AB, "u4", "c5", 0, "2019-11-01T18:01:32", {"Value": "With Voice"}),
-    (CS, "u4", "c5", 0, "2019-11-01T18:01:50", None),
-    (CC, "u4", "c5", 0, "2019-11-01T18:03:34", {"Paths Completed": ["Mood Tracking", "Journaling", "Thoughts",
-                                                                     "Thought Category", "Mood After", "Goals"]}),
-    (CS, "u4", "c6", 1, "2019-11-01T18:03:55", None),
+# Made up for the test: Ana starts twice and subscribes, Ben's phone sends his start twice and a list with a null label,
+# and Cy only installs.
+SAMPLE = [
+    (FS, "ana", None, None, "2025-03-12T06:30:00", None),
+    (CS, "ana", "a1", 0, "2025-03-12T07:05:00", None),
+    (AB, "ana", "a1", 0, "2025-03-12T07:05:10", {"Value": "No Voice"}),
+    (CS, "ana", "a2", 1, "2025-03-12T11:10:00", None),
+    (CC, "ana", "a2", 1, "2025-03-12T11:20:00", {"Paths Completed": ["Goals", "Acceptance"]}),
+    (SC, "ana", "a2", 1, "2025-03-12T11:30:00", {"Frequency": "yearly"}),
+    (FS, "ben", None, None, "2025-03-12T20:00:00", None),
+    (CS, "ben", "b1", 0, "2025-03-12T21:30:00", None),
+    (CS, "ben", "b1", 0, "2025-03-12T21:30:00", None),
+    (CC, "ben", "b1", 0, "2025-03-12T21:40:00", {"Paths Completed": ["Journaling", None]}),
+    (FS, "cy", None, None, "2025-03-12T22:00:00", None),
 ]
 
 
@@ -73,26 +67,22 @@ def hot(row) -> set[str]:
     return {c[len("path_"):] for c in VOCAB if row[c] == 1}
 
 
-def test_golden_day(spark):
-    rows = daily_features(build(spark, GOLDEN), VOCAB, DAY).collect()
-    assert len(rows) == 6
+def test_sample_day(spark):
+    rows = daily_features(build(spark, SAMPLE), VOCAB, DAY).collect()
+    # Each of Ben's two equal starts meets both rows of the gap table.
+    assert sorted(r["conversationid"] for r in rows) == ["a1", "a2", "b1", "b1", "b1", "b1"]
     by_conv = {r["conversationid"]: r for r in rows}
-    assert set(by_conv) == {"c1", "c2", "c3", "c4", "c5", "c6"}
-    assert hot(by_conv["c1"]) == {"n"} and by_conv["c1"]["valueabonbvoi"] == "1"
-    assert hot(by_conv["c2"]) == {"mood_tracking"} and by_conv["c2"]["valueabonbvoi"] is None
-    assert hot(by_conv["c3"]) == {"goals", "journaling", "mood_after", "mood_tracking", "thinking_traps",
-                                  "thought_category"}
-    assert by_conv["c3"]["valueabonbvoi"] == "2"
-    for r in rows:
-        assert r["frequencysubcon"] is None
-        assert (r["hours_since_start"], r["num_convo"], r["hours_since_last"]) == (0, 2, 0)
-    assert by_conv["c1"]["conversationstartedatconsta"] == dt.datetime(2019, 11, 1, 17, 42, 9)
-    assert by_conv["c1"]["datelocaltimecomfirsta"] == dt.datetime(2019, 11, 1, 17, 41, 44)
+    numbers = {c: (r["hours_since_start"], r["num_convo"], r["hours_since_last"]) for c, r in by_conv.items()}
+    assert numbers == {"a1": (0, 2, 0), "a2": (4, 2, 4), "b1": (1, 1, 0)}
+    assert {c: hot(r) for c, r in by_conv.items()} == {"a1": {"n"}, "a2": {"acceptance", "goals"}, "b1": {"n"}}
+    assert [by_conv[c]["valueabonbvoi"] for c in ("a1", "a2", "b1")] == ["2", None, None]
+    assert [by_conv[c]["frequencysubcon"] for c in ("a1", "a2", "b1")] == [None, "yearly", None]
+    assert by_conv["a2"]["conversationstartedatconsta"] == dt.datetime(2025, 3, 12, 11, 10)
 
 
 def test_extended_day_adds_unlisted_labels(spark):
-    events = GOLDEN + [
-        (CC, "u4", "c6", 1, "2019-11-01T18:05:00", {"Paths Completed": ["Body Scan", "mood tracking", "Mood Tracking"]})
+    events = SAMPLE + [
+        (CC, "ana", "a1", 0, "2025-03-12T07:30:00", {"Paths Completed": ["Body Scan", "mood tracking", "Mood Tracking"]})
     ]
     tables = build(spark, events)
     plain = daily_features(tables, VOCAB, DAY)
@@ -102,20 +92,20 @@ def test_extended_day_adds_unlisted_labels(spark):
     paths = [c for c in wide.columns if c.startswith("path_")]
     assert paths == sorted(paths)
     rows = {r["conversationid"]: r for r in wide.collect()}
-    assert rows["c6"]["path_body_scan"] == 1 and rows["c6"]["path_mood_tracking"] == 1
-    assert all(r["path_body_scan"] == 0 for c, r in rows.items() if c != "c6")
+    assert rows["a1"]["path_body_scan"] == 1 and rows["a1"]["path_mood_tracking"] == 1
+    assert all(r["path_body_scan"] == 0 for c, r in rows.items() if c != "a1")
     same = sorted(repr(tuple(r)) for r in wide.select(*plain.columns).collect())
     assert same == sorted(repr(tuple(r)) for r in plain.collect())
 
 
 def test_monthly_filter_keeps_counts_and_gaps(spark):
     events = [
-        (FS, "u1", None, None, "2019-11-01T09:00:00", None),
-        (CS, "u1", "a", 0, "2019-11-01T10:00:00", None),
-        (CS, "u1", "b", 1, "2019-11-01T12:00:00", None),
-        (SC, "u1", "b", 1, "2019-11-01T12:05:00", {"Frequency": "monthly"}),
-        (CS, "u1", "c", 2, "2019-11-01T15:00:00", None),
-        (SC, "u1", "c", 2, "2019-11-01T15:05:00", {"Frequency": "Monthly"}),
+        (FS, "u1", None, None, "2025-03-12T09:00:00", None),
+        (CS, "u1", "a", 0, "2025-03-12T10:00:00", None),
+        (CS, "u1", "b", 1, "2025-03-12T12:00:00", None),
+        (SC, "u1", "b", 1, "2025-03-12T12:05:00", {"Frequency": "monthly"}),
+        (CS, "u1", "c", 2, "2025-03-12T15:00:00", None),
+        (SC, "u1", "c", 2, "2025-03-12T15:05:00", {"Frequency": "Monthly"}),
     ]
     rows = {r["conversationid"]: r for r in daily_features(build(spark, events), VOCAB, DAY).collect()}
     assert set(rows) == {"a", "c"}
@@ -125,12 +115,12 @@ def test_monthly_filter_keeps_counts_and_gaps(spark):
 
 def test_null_keys_match_and_repeats_multiply(spark):
     events = [
-        (FS, "u1", None, None, "2019-11-01T09:00:00", None),
-        (CS, "u1", None, None, "2019-11-01T10:00:00", None),
-        (CC, "u1", None, None, "2019-11-01T10:05:00", {"Paths Completed": ["Goals"]}),
-        (FS, "u2", None, None, "2019-11-01T09:00:00", None),
-        (CS, "u2", "x", 0, "2019-11-01T10:00:00", None),
-        (CS, "u2", "x", 0, "2019-11-01T10:00:00", None),
+        (FS, "u1", None, None, "2025-03-12T09:00:00", None),
+        (CS, "u1", None, None, "2025-03-12T10:00:00", None),
+        (CC, "u1", None, None, "2025-03-12T10:05:00", {"Paths Completed": ["Goals"]}),
+        (FS, "u2", None, None, "2025-03-12T09:00:00", None),
+        (CS, "u2", "x", 0, "2025-03-12T10:00:00", None),
+        (CS, "u2", "x", 0, "2025-03-12T10:00:00", None),
     ]
     rows = daily_features(build(spark, events), VOCAB, DAY).collect()
     u1 = [r for r in rows if r["distinct_id"] == "u1"]
@@ -141,10 +131,10 @@ def test_null_keys_match_and_repeats_multiply(spark):
 
 def test_bad_times_and_file_order(spark):
     events = [
-        (FS, "u1", None, None, "2019-11-01T08:00:00", None),
-        (CS, "u1", "late", 1, "2019-11-01T12:00:00", None),
-        (CS, "u1", "early", 0, "2019-11-01T09:30:00", None),
-        (CS, "u1", "bad", 2, "2019-11-01 13:00:00", None),
+        (FS, "u1", None, None, "2025-03-12T08:00:00", None),
+        (CS, "u1", "late", 1, "2025-03-12T12:00:00", None),
+        (CS, "u1", "early", 0, "2025-03-12T09:30:00", None),
+        (CS, "u1", "bad", 2, "2025-03-12 13:00:00", None),
         (CS, "u1", "none", 3, None, None),
     ]
     rows = {r["conversationid"]: r for r in daily_features(build(spark, events), VOCAB, DAY).collect()}
@@ -156,26 +146,24 @@ def test_bad_times_and_file_order(spark):
 
 
 def test_absent_types_give_empty_typed_tables(spark):
-    events = [(FS, "u1", None, None, "2019-11-01T08:00:00", None), (CS, "u1", "a", 0, "2019-11-01T09:00:00", None)]
+    events = [(FS, "u1", None, None, "2025-03-12T08:00:00", None), (CS, "u1", "a", 0, "2025-03-12T09:00:00", None)]
     rows = daily_features(build(spark, events), VOCAB, DAY).collect()
     assert len(rows) == 1 and hot(rows[0]) == {"n"}
-    only_starts = [(CS, "u1", "a", 0, "2019-11-01T09:00:00", None)]
+    only_starts = [(CS, "u1", "a", 0, "2025-03-12T09:00:00", None)]
     df = daily_features(build(spark, only_starts), VOCAB, DAY)
     assert df.count() == 0 and len(df.columns) == 8 + len(VOCAB) + 3
 
 
 def test_backfill_is_union_of_days_and_history_spans_days(spark):
-    events = GOLDEN + [
-        (CS, "u3", "c7", 0, "2019-11-04T08:39:00", None),
-        (CS, "u4", "c8", 2, "2019-11-04T12:39:00", None),
-        (CS, "u4", "c9", 3, "2019-11-04T12:58:00", None),
+    events = SAMPLE + [
+        (CS, "cy", "c1", 0, "2025-03-15T05:15:00", None),
+        (CS, "ben", "b2", 1, "2025-03-15T09:00:00", None),
     ]
     t = build(spark, events)
-    back = backfill_features(t, VOCAB, "2019-11-01", "2019-11-04")
-    one = daily_features(t, VOCAB, "2019-11-01")
-    assert back.where("event_date = DATE'2019-11-01'").drop("event_date").exceptAll(one).count() == 0
+    back = backfill_features(t, VOCAB, "2025-03-12", "2025-03-15")
+    one = daily_features(t, VOCAB, "2025-03-12")
+    assert back.where("event_date = DATE'2025-03-12'").drop("event_date").exceptAll(one).count() == 0
     assert back.count() == one.count()
     hist = {r["conversationid"]: r for r in history_features(t, VOCAB).collect()}
-    assert hist["c7"]["hours_since_start"] == 62 and hist["c7"]["num_convo"] == 1 and hist["c7"]["hours_since_last"] == 0
-    assert hist["c8"]["hours_since_start"] == 66 and hist["c8"]["hours_since_last"] == 66
-    assert hist["c9"]["hours_since_last"] == 0 and hist["c9"]["num_convo"] == 4
+    numbers = {c: (r["hours_since_start"], r["num_convo"], r["hours_since_last"]) for c, r in hist.items()}
+    assert numbers["c1"] == (55, 1, 0) and numbers["b2"] == (61, 2, 59)

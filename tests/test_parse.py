@@ -6,7 +6,8 @@ import datetime as dt
 
 from conftest import lines_frame
 
-from eventfold.sources.export_lines import lines_for_event_days, one_landing_per_line, parse_lines, quarantine_lines
+from eventfold.functions.values import as_list_text
+from eventfold.sources.export_lines import one_landing_per_line, parse_lines, quarantine_lines
 
 EARLY = dt.datetime(2025, 3, 11, 4, 0, tzinfo=dt.timezone.utc)
 LATE = dt.datetime(2025, 3, 12, 4, 0, tzinfo=dt.timezone.utc)
@@ -66,8 +67,27 @@ def test_every_line_lands_in_exactly_one_output(spark, data_root):
     assert lines.exceptAll(events.union(bad)).count() == 0
 
 
-def test_lines_for_event_days_reads_the_days_and_their_lateness_window(spark):
-    days = ["2025-03-09", "2025-03-10", "2025-03-12", "2025-03-16", "2025-03-17"]
-    rows = [(f"exports/{d}/all_events_a.jsonl", 1, None, '{"event":"x","properties":{"time":1}}') for d in days]
-    kept = lines_for_event_days(lines_frame(spark, rows), "2025-03-10", "2025-03-10").select("export_file").collect()
-    assert sorted(r[0][8:18] for r in kept) == ["2025-03-10", "2025-03-12", "2025-03-16"]
+def test_strict_json(spark):
+    # Made-up lines that lenient parsers accept.
+    good = '{"event":"A","properties":{"time":1741626000}}'
+    texts = [good, good + good, good + "," + good, good + " x", good.replace('"', "'"), good.replace("1741626000", "NaN"), f" {good} "]
+    bad = quarantine_lines(lines_frame(spark, [(F1, n, None, t) for n, t in enumerate(texts)])).collect()
+    assert {r["line_no"]: r["reason"] for r in bad} == dict.fromkeys([1, 2, 3, 4, 5], "not_json")
+
+
+def test_events_of_any_export_day_are_found(spark, tmp_path):
+    # One event arrives 30 days late, one in the file of the day before.
+    from eventfold import jobs
+
+    event = ("Conversation Started", {"time": 1741626000, "distinct_id": "U1"})
+    files = ["exports/2025-04-09/all_events_a.jsonl", "exports/2025-03-09/all_events_b.jsonl"]
+    lines_frame(spark, [(f, 1, None, event) for f in files]).write.parquet(f"{tmp_path}/export_lines.parquet")
+    found = jobs.scan_events_by_date_and_name(spark, str(tmp_path), "2025-03-10", "2025-03-10").collect()
+    assert {r["export_file"] for r in found} == set(files)
+
+
+def test_lists_hold_only_strings(spark):
+    texts = ['["a","b"]', "[]", '["a",null]', '["a",3]', "[1]", '{"a":1}', "text", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r[0]: r[1] for r in rows.select("i", as_list_text(rows.t)).collect()}
+    assert got == {0: ["a", "b"], 1: [], **dict.fromkeys(range(2, 8))}
