@@ -77,7 +77,8 @@ def _classified(lines: DataFrame) -> DataFrame:
     """
     # As the only element of an array, a line must be one whole object: text behind it makes the array invalid.
     listed = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), LINE_SCHEMA, STRICT_JSON)
-    parsed = lines.select(*EXPORT_LINES_COLUMNS, F.element_at(F.filter(F.array(listed), lambda x: F.size(x) == 1), 1)[0].alias("_j"))
+    single = F.try_element_at(F.filter(F.array(listed), lambda x: F.size(x) == 1), F.lit(1))
+    parsed = lines.select(*EXPORT_LINES_COLUMNS, F.get(single, F.lit(0)).alias("_j"))
     event_v = F.col("_j.event")
     props = F.col("_j.properties")
     time = as_integer_text(F.try_element_at(props, F.lit("time")))
