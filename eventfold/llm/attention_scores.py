@@ -73,6 +73,7 @@ class AttentionModel:
         q, k, v = np.split((x.reshape(-1, SIZE) @ three).reshape(len(ids), WINDOW, 3 * SIZE), 3, axis=2)
         a = q @ k.transpose(0, 2, 1)
         a += self.mask
+        a -= a.max(axis=2, keepdims=True)
         np.exp(a, out=a)
         a /= a.sum(axis=2, keepdims=True)
         c = a @ v
@@ -88,6 +89,7 @@ class AttentionModel:
         h, t = self._forward(ids)[-1][scored], targets[scored]
         z = h @ self.part("classes").T
         z += self.part("bias").ravel()
+        z -= z.max(axis=1, keepdims=True)
         hit = z[np.arange(len(t)), t]
         return hit - np.log(np.exp(z, out=z).sum(axis=1))
 
