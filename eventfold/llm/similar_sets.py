@@ -4,8 +4,9 @@ Two sets with a Jaccard similarity of at least `percent` / 100 differ in few ele
 share:
 
 - Light sets enumerate their subsets of fixed sizes: the set itself and those with one element left out.
-- Heavy sets are cut by hash into more parts than two linked sets can differ in, so at least one part is equal. An
-  inverted list per part and content holds the sets that have it.
+- Heavy sets are cut by hash into more parts than two linked sets can differ in. Each set lists its first filled parts,
+  one more than it may differ in from a partner, so at least one listed part is equal. An inverted list per part and
+  content holds the sets that have it.
 
 A cost per key sets the boundary: enumeration stays cheap up to about twenty elements and explodes beyond. Documents
 that share keys, directly or through others, form a loose group. Each loose group is then searched exactly: a set scans
@@ -74,21 +75,29 @@ class Keys:
 
     def __init__(self, percent: int):
         self.percent = percent
-        self.light = max(
-            n for n in range(1, 40) if all(self._subsets(m) <= 10 * self._parts(m) for m in range(1, n + 1))
-        )
+        self.light = 1
+        while self._lack(self.light + 1) <= 1 and self._subsets(self.light + 1) <= 10 * self._parts(self.light + 1):
+            self.light += 1
+
+    def _lack(self, n: int) -> int:
+        """Most elements of a set of n that a partner of at most n may lack."""
+        return max((n - self._overlap(a, n) for a in range(1, n + 1) if self._overlap(a, n) <= a), default=0)
 
     def _subsets(self, n: int) -> int:
-        """Subsets to enumerate for a set of n: leave out as many elements as a partner of at most n may lack."""
-        lack = max((n - self._overlap(a, n) for a in range(1, n + 1) if self._overlap(a, n) <= a), default=0)
-        return sum(comb(n, k) for k in range(lack + 1))
+        """Subsets to enumerate for a set of n: leave out as many elements as a partner may lack."""
+        return sum(comb(n, k) for k in range(self._lack(n) + 1))
 
     def _overlap(self, a: int, b: int) -> int:
         return -(-self.percent * (a + b) // (100 + self.percent))
 
+    def _differ(self, both):
+        """Most elements that are in only one of two linked sets with `both` elements together."""
+        return both * (100 - self.percent) // (100 + self.percent)
+
     def _parts(self, most: int) -> int:
-        """One part more than two linked sets of at most `most` elements can differ in, and a few to spare."""
-        return (2 * most * (100 - self.percent)) // (100 + self.percent) + 1 + SPARE_PARTS
+        """More parts than two linked sets of at most `most` elements can differ in; a few to spare, since some are empty."""
+        differ = self._differ(2 * most)
+        return differ + differ // 16 + 1 + SPARE_PARTS
 
     def of_sets(self, hashes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, key) of all sets. Sets near a class border have keys in both classes of size."""
@@ -110,11 +119,15 @@ class Keys:
         return np.concatenate([r for r, _ in out]), np.concatenate([k for _, k in out])
 
     def _part_keys(self, prints, rows, n, classes, which):
-        """A key for each part that isn't empty. Unrelated sets may share empty parts, and two linked sets share at
-        least SPARE_PARTS + 1 parts. So a set with no more than SPARE_PARTS empty parts can leave those out; any other
-        set is cut anew by further schemes, and only the last lists empty parts."""
+        """A key for each of a set's first filled parts, one more than the elements in which a partner may differ.
+
+        Of two linked sets, take the one whose listed parts end first: a difference spoils at most one part, so one of
+        its listed parts is equal in the other, which lists it too. A set with too few filled parts is cut anew by
+        further schemes. If the last one leaves too few as well, all its parts are listed, empty ones included.
+        """
         most = np.ceil(1.5 ** (classes + 1)).astype(np.int64)
         parts = self._parts(most)
+        needed = self._differ(n + np.minimum(100 * n // self.percent, most)) + 1
         out = []
         for scheme in range(SCHEMES):
             chosen = np.flatnonzero(which)
@@ -126,18 +139,21 @@ class Keys:
             r, p = rows[member], prints[member]
             part = first[r] + (mixed(p, 101 + scheme) >> np.uint64(11)).astype(np.int64) % parts[r]
             slots = int(parts[chosen].sum())
-            # Sums of 32-bit halves are exact in floating point.
-            low = np.bincount(part, (p & np.uint64(0xFFFFFFFF)).astype(float), slots).astype(np.uint64)
-            high = np.bincount(part, (p >> np.uint64(32)).astype(float), slots).astype(np.uint64)
             filled = np.bincount(part, minlength=slots) > 0
+            before = np.concatenate([[0], np.cumsum(filled)])
             owner = np.repeat(chosen, parts[chosen])
-            number = np.arange(slots) - first[owner]
+            short = np.zeros(len(n), bool)
+            short[chosen] = before[first[chosen] + parts[chosen]] - before[first[chosen]] < needed[chosen]
+            listed = filled & (before[:-1] - before[first[owner]] < needed[owner])
+            if scheme == SCHEMES - 1:
+                listed |= short[owner]
+            # Sums of 32-bit halves are exact in floating point.
+            low = np.bincount(part, (p & np.uint64(0xFFFFFFFF)).astype(float), slots).astype(np.uint64)[listed]
+            high = np.bincount(part, (p >> np.uint64(32)).astype(float), slots).astype(np.uint64)[listed]
+            owner, number = owner[listed], np.flatnonzero(listed) - first[owner[listed]]
             place = mixed((classes[owner] * 1_000_003 + number).astype(np.uint64), 7 + scheme)
-            key = mixed(mixed(low, 3) + high + place)
-            empty = np.bincount(owner[~filled], minlength=len(n))
-            listed = filled | (scheme == SCHEMES - 1)
-            out.append((owner[listed], key[listed]))
-            which = which & (empty > SPARE_PARTS)
+            out.append((owner, mixed(mixed(low, 3) + high + place)))
+            which = short
         return out
 
 

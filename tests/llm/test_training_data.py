@@ -140,6 +140,21 @@ def test_similar_groups(documents, empty):
     assert similar_sets.group_similar(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_linked_sets_share_a_key(percent):
+    random = np.random.default_rng(percent)
+    keys = similar_sets.Keys(percent)
+    for size in [*range(1, 60), 150, 151, 400, 3000]:
+        for lost in {0, size // 9, size * (100 - percent) // 200, size * (100 - percent) // 100}:
+            a = random.integers(0, 1 << 52, size).astype(np.uint64)
+            b = np.concatenate([a[lost:], random.integers(0, 1 << 52, random.integers(0, lost + 1)).astype(np.uint64)])
+            common = size - lost
+            if not common or 100 * common < percent * (len(a) + len(b) - common):
+                continue
+            row, key = keys.of_sets(np.concatenate([np.sort(a), np.sort(b)]), np.array([0, len(a), len(a) + len(b)]))
+            assert set(key[row == 0]) & set(key[row == 1]), (size, lost)
+
+
 def test_components_of_a_long_path(spark):
     ids = random.Random(2).sample(range(1000), 60)
     edges = [*zip(ids, ids[1:]), (5000, 5001), (7, 7)]
