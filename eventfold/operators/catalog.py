@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.names import event_suffix, namespaced_column, normalize_property
 
-# Keys one event type may carry before dynamic flattening refuses to build a schema.
-MAX_DYNAMIC_KEYS = 2000
-
 
 def event_suffixes(events: DataFrame) -> DataFrame:
     """One row per distinct event name (exact text) with its suffix and line count."""
@@ -111,11 +108,8 @@ def namespaced_keys(events: DataFrame, event_name: str) -> list[tuple[str, str]]
     rows = (
         property_catalog(events.where(F.col("event") == F.lit(event_name)))
         .select("property", "column_name")
-        .limit(MAX_DYNAMIC_KEYS + 1)
         .collect()
     )
-    if len(rows) > MAX_DYNAMIC_KEYS:
-        raise ValueError(f"'{event_name}' carries more than {MAX_DYNAMIC_KEYS} distinct keys")
     by_column: dict[str, list[str]] = {}
     for r in rows:
         by_column.setdefault(r["column_name"], []).append(r["property"])

@@ -27,20 +27,20 @@ from eventfold.operators.typed import EventTables
 
 CONVERSATION_KEYS = ["distinct_id", "conversationid"]
 
-# Names of new path columns a data-dependent run may add at most, to bound the schema.
-MAX_EXTRA_LABELS = 1000
-
 
 def joined_conversations(tables: EventTables, by_day: bool = True) -> DataFrame:
     """The joined, filtered rows before encoding: one per matching event combination.
 
     The time-presence filter runs first on each side: a row without its first-start
-    or start time is dropped whatever it joins to, so the user join is inner.
+    or start time is dropped whatever it joins to, so the user join is inner.  Each
+    user's ``num_convo`` joins the first starts, of which a user has few, so that the
+    joined rows are never shuffled by user alone.
     """
     day = ["event_date"] if by_day else []
     firsts = select_required(tables.first_starts, [*day, "distinct_id", "datelocaltimecomfirsta"]).where(
         F.col("datelocaltimecomfirsta").isNotNull()
     )
+    firsts = join_on_keys(firsts, conversations_per_user(tables.starts, by_day), [*day, "distinct_id"], null_safe=False)
     start_cols = [*day, "distinct_id", "conversationid", "app_versionconsta", "conversationindexconsta"]
     starts = select_required(tables.starts, [*start_cols, "conversationstartedatconsta"]).where(
         F.col("conversationstartedatconsta").isNotNull()
@@ -58,13 +58,9 @@ def observed_path_columns(rows: DataFrame) -> list[str]:
     names = (
         rows.select(F.explode(label_columns(fill_missing_labels(F.col("pathscompletedconcom")))).alias("c"))
         .distinct()
-        .limit(MAX_EXTRA_LABELS + 1)
         .collect()
     )
-    out = sorted(r["c"] for r in names)
-    if len(out) > MAX_EXTRA_LABELS:
-        raise ValueError(f"more than {MAX_EXTRA_LABELS} distinct path labels; the feature schema would explode")
-    return out
+    return sorted(r["c"] for r in names)
 
 
 def feature_table(
@@ -81,8 +77,6 @@ def feature_table(
 
     gaps = conversation_gaps(tables.starts, by_day).select(*day, *CONVERSATION_KEYS, "hours_since_last")
     rows = join_on_keys(rows, gaps, [*day, *CONVERSATION_KEYS])
-    counts = conversations_per_user(tables.starts, by_day)
-    rows = join_on_keys(rows, counts, [*day, "distinct_id"], null_safe=False)
 
     started = parse_local_time(F.col("conversationstartedatconsta"))
     installed = parse_local_time(F.col("datelocaltimecomfirsta"))

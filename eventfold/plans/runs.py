@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold import spec
+from eventfold.operators.checks import retention_days
 from eventfold.operators.typed import EventTables
 from eventfold.plans.features import backfill_features
 from eventfold.sinks.tables import export_daily_csv, write_day_csv
@@ -43,7 +44,8 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
 def _request_rows(resolved: DataFrame) -> list:
     """The launch log on the driver: one small row per request (a control table, not data)."""
     return resolved.select(
-        "run_id", "requested_at", "run_date", "_status", "export_dir", "retention_days", _utc_date(F.col("requested_at")).alias("_as_of")
+        "run_id", "requested_at", "run_date", "_status", "export_dir", _utc_date(F.col("requested_at")).alias("_as_of"),
+        retention_days(F.col("retention_days")).alias("_keep_days"),
     ).collect()
 
 
@@ -53,19 +55,10 @@ def _retained_days(rows, ok_days: set[str]) -> set[str]:
     for r in sorted(rows, key=lambda r: (r["requested_at"], r["run_id"])):
         if r["_status"] is None and r["run_date"] is not None and str(r["run_date"]) in ok_days:
             present.add(str(r["run_date"]))
-            keep = _retention_value(r["retention_days"])
-            present = {d for d in present if (r["_as_of"] - date.fromisoformat(d)).days <= keep}
+            present = {d for d in present if (r["_as_of"] - date.fromisoformat(d)).days <= r["_keep_days"]}
     return present
 
 
-def _retention_value(text) -> int:
-    try:
-        n = int(str(text).strip()) if text is not None else spec.MIN_RETENTION_DAYS
-    except ValueError:
-        n = spec.MIN_RETENTION_DAYS
-    return max(n, spec.MIN_RETENTION_DAYS)
-
-
 def run_requested_days(
     events: DataFrame,
     tables: EventTables,

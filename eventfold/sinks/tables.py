@@ -19,6 +19,12 @@ _WRITTEN_TABLES: set[str] = set()
 
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Headed CSV that keeps outer spaces, quotes and backslashes. NULL is an empty cell and empty text is "".
+CSV_FORMAT = {"header": "true", "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT, "escape": '"'}
+CSV_WRITE = {**CSV_FORMAT, "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# The reader tells an empty cell from "" only if its own mark for NULL isn't the empty text.
+CSV_READ = {**CSV_FORMAT, "nullValue": "\0", "multiLine": "true"}
+
 
 def _remember(path: str) -> None:
     _WRITTEN_TABLES.add(path.rstrip("/"))
@@ -73,7 +79,7 @@ def _write_days(df: DataFrame, path: str, days: list[str], fmt: str, options: di
     spark = df.sparkSession
     present = _present_days(df)
     writer = (
-        df.repartition("event_date")
+        df.hint("rebalance", "event_date")  # one task a day, or more where adaptive execution finds a day too large
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**options)
@@ -106,32 +112,19 @@ def export_daily_csv(features: DataFrame, path: str, first_day, last_day) -> Non
     """Write one headed CSV per day (folder ``event_date=<day>``), replacing only the range's days.
 
     Times print as 'yyyy-MM-dd HH:mm:ss', NULL as an empty cell, integers without a
-    decimal part.  Each day is written by one task, so each day is one file.
+    decimal part.  A day too large for one task becomes several headed files.
     """
-    opts = {"header": "true", "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT, "nullValue": ""}
-    _write_days(features, path, _days(first_day, last_day), "csv", opts)
+    _write_days(features, path, _days(first_day, last_day), "csv", CSV_WRITE)
 
 
 def read_daily_csv(spark: SparkSession, path: str, ddl_without_date: str) -> DataFrame:
     """Read a daily CSV export back with declared types; event_date comes from the day folder."""
-    return (
-        spark.read.schema(f"{ddl_without_date}, event_date DATE")
-        .option("header", "true")
-        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
-        .csv(path)
-    )
+    return spark.read.schema(f"{ddl_without_date}, event_date DATE").options(**CSV_READ).csv(path)
 
 
 def write_day_csv(day_features: DataFrame, destination: str) -> None:
     """Write one day's feature rows as a single headed CSV at ``destination``, replacing it."""
-    (
-        day_features.coalesce(1)
-        .write.mode("overwrite")
-        .option("header", "true")
-        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
-        .option("nullValue", "")
-        .csv(destination)
-    )
+    day_features.coalesce(1).write.mode("overwrite").options(**CSV_WRITE).csv(destination)
 
 
 def drop_partitions(spark: SparkSession, table_path: str, days) -> list[str]:

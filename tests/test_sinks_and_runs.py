@@ -47,6 +47,16 @@ def test_csv_round_trip_and_day_replacement(spark):
     assert read_daily_csv(spark, path, spec.feature_ddl(VOCAB)).count() == 0
 
 
+def test_csv_keeps_odd_text(spark):
+    path = f"{shared_dir(spark)}/csv-text-{uuid.uuid4().hex[:8]}"
+    day, rest = dt.date(2025, 3, 10), (None,) * (len(spec.feature_columns(VOCAB)) - 3)
+    texts = [" 5.8 ", "", None, 'say "hi"', "a\\", '\\"', "two\nlines", "x,y", "\t", "#1"]
+    rows = [(day, f"u{i}", text, text, *rest) for i, text in enumerate(texts)]
+    export_daily_csv(_features(spark, rows), path, day, day)
+    back = read_daily_csv(spark, path, spec.feature_ddl(VOCAB)).orderBy("distinct_id").collect()
+    assert [r["app_versionconsta"] for r in back] == texts
+
+
 def test_template_vocabulary_reads_an_earlier_export_header(spark):
     path = f"{shared_dir(spark)}/template-test-{uuid.uuid4().hex[:8]}"
     header = ["distinct_id", "path_worry_sorting", "conversationid", "path_n", "path_body_scan", "hours_since_last"]
@@ -88,5 +98,5 @@ def test_local_target_mirrors_uris():
 def test_retention_floor(spark):
     from eventfold.operators.checks import retention_days
 
-    df = spark.createDataFrame([("2",), ("x",), ("7",), (None,), (" 9 ",)], "t STRING")
-    assert [r[0] for r in df.select(retention_days(F.col("t"))).collect()] == [5, 5, 7, 5, 9]
+    df = spark.createDataFrame([("2",), ("x",), ("7",), (None,), (" 9 ",), ("3000000000",)], "t STRING")
+    assert [r[0] for r in df.select(retention_days(F.col("t"))).collect()] == [5, 5, 7, 5, 9, 3_000_000_000]
