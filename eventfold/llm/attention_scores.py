@@ -7,10 +7,10 @@ over the whole training corpus give the id within its class. Frequent ids are cl
 The words' corpus frequencies enter too: a word's probability is a weighted mean of what attention gives its ids and, for
 frequent words, its corpus share. So the score is a proper log probability that uses counts of all training text.
 
-Learning: a warm start on a small sample on the driver, then every task goes on with one window in WINDOW_SHARE of its
-own training texts, and the tasks' weights are averaged. All weights form one table of rows of SIZE numbers, so that
-averaging is a plain aggregate. Word and id counts cover all training texts. They never meet on the driver: only the
-HEAD_WORDS most frequent words do, and rarer words are looked up by a join.
+Learning: the driver finds a starting point on a sample of windows, then every task goes on with all windows of its own
+training texts, and the tasks' weights are averaged. All weights form one table of rows of SIZE numbers, so that
+averaging is a plain aggregate. Word and id counts, and the neighbours that put rare ids into classes, cover all training
+texts. Words never meet on the driver: only the HEAD_WORDS most frequent ones do, and rarer words are looked up by a join.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ END = 1 << 16  # id after the last word of a text
 END_HASH = 0  # stands for the end among the words' hashes
 HEAD_WORDS = 1 << 16
 BATCH = 32  # windows scored at once: their intermediate results fit the processor's cache
-WARM_TEXTS, WARM_STEPS, WINDOW_SHARE = 1500, 2000, 32
+WARM_TEXTS, WARM_WINDOWS, WARM_STEPS = 1500, 1 << 15, 2000  # the starting point's sample, about so many whole texts
+LEARN_BATCH = 48
 ATTENTION_SHARE = 0.85  # of a word's probability; its corpus frequency gives the rest
 SECTIONS = {"embed": INPUTS, "place": WINDOW, "query": SIZE, "key": SIZE, "value": SIZE, "out": SIZE, "classes": CLASSES,
             "bias": CLASSES // SIZE}
@@ -79,11 +80,6 @@ class AttentionModel:
         c = a @ v
         return x, q, k, v, a, c, x + (c.reshape(-1, SIZE) @ self.part("out")).reshape(x.shape)
 
-    def _log_classes(self, h: np.ndarray) -> np.ndarray:
-        z = h @ self.part("classes").T + self.part("bias").ravel()
-        z -= z.max(axis=1, keepdims=True)
-        return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
-
     def log_probabilities(self, ids: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """Natural log probability of the target class at each scored place of (windows, WINDOW) arrays."""
         h, t = self._forward(ids)[-1][scored], targets[scored]
@@ -96,16 +92,21 @@ class AttentionModel:
     def learn(self, ids: np.ndarray, targets: np.ndarray, real: np.ndarray, rate: float) -> float:
         """One Adam step on a batch of windows; returns the mean loss."""
         x, q, k, v, a, c, h = self._forward(ids)
-        logs = self._log_classes(h[real])
-        t, n = targets[real], max(int(real.sum()), 1)
-        error = np.exp(logs)
-        error[np.arange(len(t)), t] -= 1
+        known, t = h[real], targets[real]
+        n, hit = max(len(t), 1), (t, np.arange(len(t)))
+        error = self.part("classes") @ known.T  # a column for each id: sums over classes are fastest this way
+        error += self.part("bias").reshape(-1, 1)
+        error -= error.max(axis=0)
+        np.exp(error, out=error)
+        error /= error.sum(axis=0)
+        loss = -np.log(np.maximum(error[hit], 1e-30)).mean()
+        error[hit] -= 1
         error /= n
         slope = np.zeros_like(self.table)
-        slope[self.at["classes"]] = error.T @ h[real]
-        slope[self.at["bias"]] = error.sum(axis=0).reshape(-1, SIZE)
+        slope[self.at["classes"]] = error @ known
+        slope[self.at["bias"]] = error.sum(axis=1).reshape(-1, SIZE)
         dh = np.zeros_like(h)
-        dh[real] = error @ self.part("classes")
+        dh[real] = error.T @ self.part("classes")
         slope[self.at["out"]] = _rows(c).T @ _rows(dh)
         dc = dh @ self.part("out").T
         da = dc @ v.transpose(0, 2, 1)
@@ -114,14 +115,15 @@ class AttentionModel:
         for name, d in (("query", ds @ k * np.float32(SIZE**-0.5)), ("key", ds.transpose(0, 2, 1) @ q), ("value", a.transpose(0, 2, 1) @ dc)):
             slope[self.at[name]] = _rows(x).T @ _rows(d)
             dx += d @ self.part(name).T
-        np.add.at(slope, ids.ravel(), _rows(dx))
+        cells = (ids.reshape(-1, 1) * SIZE + np.arange(SIZE)).ravel()
+        slope[self.at["embed"]] = _rows(np.bincount(cells, dx.ravel(), INPUTS * SIZE))
         slope[self.at["place"]] = dx.sum(axis=0)
         self.steps += 1
         m, s = self.moments
         m += 0.1 * (slope - m)
         s += 0.01 * (slope * slope - s)
         self.table -= rate * (m / (1 - 0.9**self.steps)) / (np.sqrt(s / (1 - 0.99**self.steps)) + 1e-7)
-        return float(-logs[np.arange(len(t)), t].mean())
+        return float(loss)
 
 
 class Vocabulary:
@@ -146,11 +148,12 @@ def _clusters(rows: np.ndarray, k: int) -> np.ndarray:
     """k-means on the directions of the rows; empty rows go to the first cluster."""
     x = np.sqrt(rows)
     x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
-    heaviest = np.argsort(-rows.sum(axis=1), kind="stable")
+    weights = rows.sum(axis=1)
+    heaviest = np.argsort(-weights, kind="stable")
     centres = x[heaviest[OWN_CLASS : OWN_CLASS + k]]
     for _ in range(8):
         nearest = (x @ centres.T).argmax(axis=1)
-        sums = np.stack([np.bincount(nearest, x[:, j] * rows.sum(axis=1), k) for j in range(x.shape[1])], axis=1)
+        sums = np.stack([np.bincount(nearest, x[:, j] * weights, k) for j in range(x.shape[1])], axis=1)
         centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
     return nearest
 
@@ -221,45 +224,92 @@ def _counts(training: DataFrame, tokenizer_path: str) -> DataFrame:
     return rows.where("n > 0").groupBy("is_word", "key").agg(F.sum("n").alias("n"))
 
 
-def _fit(training: DataFrame, tokenizer_path: str, per_id: np.ndarray) -> tuple[AttentionModel, Vocabulary]:
-    """Warm start on WARM_TEXTS texts, then average what all tasks learn from their own share."""
-    sample = training.orderBy(F.xxhash64("doc_id"), "doc_id").select(F.substring("text", 1, 20_000).alias("text")).limit(WARM_TEXTS)
-    _, _, ends, ids, starts = TextReader(tokenizer_path).read(sample.toArrow()["text"].combine_chunks())
+def _follows(training: DataFrame, tokenizer_path: str, per_id: np.ndarray) -> np.ndarray:
+    """How often each id comes after each of the OWN_CLASS most frequent ids, and after any other, in all training texts.
+
+    The first id of a text counts as coming after END.
+    """
     top = np.full(END + 1, OWN_CLASS)
     top[np.argsort(-per_id, kind="stable")[:OWN_CLASS]] = np.arange(OWN_CLASS)
-    pair = ids[1:].astype(np.int64) * (OWN_CLASS + 1) + top[ids[:-1]]
-    follows = np.bincount(pair, minlength=(END + 1) * (OWN_CLASS + 1)).reshape(END + 1, -1).astype(np.float32)
-    vocabulary, model = Vocabulary(per_id, follows), AttentionModel()
-    inputs, targets, scored, _ = windows(ids, starts[ends], vocabulary)
-    random = np.random.default_rng(9)
+    cells = (END + 1) * (OWN_CLASS + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, n = TextReader(tokenizer_path), np.zeros(cells, np.int32)
+        for step in text_steps(batches):
+            ids = reader.read(step.column("text"))[3]
+            met, more = np.unique(ids * (OWN_CLASS + 1) + top[np.roll(ids, 1)], return_counts=True)  # every text ends with END
+            n[met] += more.astype(np.int32)
+        met = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int32)), pa.array(n[met].astype(np.int64))], ["cell", "n"])
+
+    rows = training.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    follows = np.zeros(cells, np.float32)  # as large as the tokenizer's vocabulary asks, whatever the corpus
+    follows[rows["cell"].to_numpy()] = rows["n"].to_numpy()
+    return follows.reshape(END + 1, -1)
+
+
+def _starting_point(training: DataFrame, tokenizer_path: str, vocabulary: Vocabulary, n_texts: int) -> AttentionModel:
+    """A model fitted on WARM_WINDOWS windows of about WARM_TEXTS whole texts, for all tasks to go on from."""
+    shared = training.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = TextReader(tokenizer_path)
+        for step in text_steps(batches):
+            _, _, ends, ids, starts = reader.read(step.column("text"))
+            inputs, targets, scored, _ = windows(ids, starts[ends], shared.value)
+            packed = np.stack([inputs, targets, scored], axis=1).astype(np.int16)
+            order = np.random.default_rng(len(ids)).random(len(packed))
+            yield pa.RecordBatch.from_arrays([pa.array(order), pa.array([w.tobytes() for w in packed], pa.binary())], ["at", "window"])
+
+    parts = 1 << 20
+    some = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)) < int(np.ceil(parts * min(1, WARM_TEXTS / max(n_texts, 1))))
+    rows = training.where(some).select("text").mapInArrow(cut, "at double, window binary").orderBy("at", "window").limit(WARM_WINDOWS)
+    packed = np.frombuffer(b"".join(rows.toArrow()["window"].to_pylist()), np.int16).reshape(-1, 3, WINDOW)
+    inputs, targets, scored = packed[:, 0].astype(np.int32), packed[:, 1].astype(np.int32), packed[:, 2] > 0
+    model, random = AttentionModel(), np.random.default_rng(9)
     for step in range(WARM_STEPS if len(inputs) else 0):
-        pick = random.integers(0, len(inputs), 48)
+        pick = random.integers(0, len(inputs), LEARN_BATCH)
         model.learn(inputs[pick], targets[pick], scored[pick], 0.01 * (1 - step / WARM_STEPS) + 0.001)
+    return model
+
+
+def _learn_all(training: DataFrame, tokenizer_path: str, model: AttentionModel, vocabulary: Vocabulary) -> tuple[AttentionModel, int]:
+    """Go on from a model with every window of all training texts: (average of the tasks' models, number of ids learnt from)."""
     shared = training.sparkSession.sparkContext.broadcast((model.table, vocabulary))  # under 2 MB at any scale
 
     def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, words = shared.value
         local, reader, seen = AttentionModel(table.copy()), TextReader(tokenizer_path), 0
+        mean = table.copy()  # over the steps, later ones weighing more: single steps are noisy
         for step in text_steps(batches):
             _, _, ends, ids, starts = reader.read(step.column("text"))
             inputs, targets, scored, _ = windows(ids, starts[ends], words)
-            for a in range(0, len(inputs), 48):
-                local.learn(inputs[a : a + 48], targets[a : a + 48], scored[a : a + 48], 0.001)
-                seen += int(scored[a : a + 48].sum())
+            order = np.random.default_rng(len(ids)).permutation(len(inputs))
+            for a in range(0, len(order), LEARN_BATCH):
+                pick = order[a : a + LEARN_BATCH]
+                local.learn(inputs[pick], targets[pick], scored[pick], 0.001)
+                mean += (local.table - mean) * np.float32(2 / (local.steps + 1))
+            seen += int(scored.sum())
         if seen:
-            rows = pa.FixedSizeListArray.from_arrays(pa.array(local.table.ravel() * np.float64(seen)), SIZE)
+            rows = pa.FixedSizeListArray.from_arrays(pa.array(mean.ravel() * np.float64(seen)), SIZE)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(len(table))), rows.cast(pa.list_(pa.float64())), pa.array([seen] * len(table))],
                 ["row", "weights", "seen"],
             )
 
-    share = training.where(F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(WINDOW_SHARE)) == 0)
-    tables = share.select("text").mapInArrow(go_on, "row long, weights array<double>, seen long")
+    tables = training.select("text").mapInArrow(go_on, "row long, weights array<double>, seen long")
     sums = tables.groupBy("row").agg(F.sum("seen"), *[F.sum(F.col("weights")[i]) for i in range(SIZE)]).collect()
     table = model.table.copy()
     for row in sums:  # one for each row of the weight table
         table[row[0]] = np.array(row[2:]) / row[1]
-    return AttentionModel(table), vocabulary
+    return AttentionModel(table), sums[0][1] if sums else 0
+
+
+def _fit(training: DataFrame, tokenizer_path: str, per_id: np.ndarray) -> tuple[AttentionModel, Vocabulary]:
+    """The model and its vocabulary, learnt from all training texts."""
+    vocabulary = Vocabulary(per_id, _follows(training, tokenizer_path, per_id))
+    start = _starting_point(training, tokenizer_path, vocabulary, int(per_id[END]))
+    return _learn_all(training, tokenizer_path, start, vocabulary)[0], vocabulary
 
 
 def score_texts(documents: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -236,6 +236,24 @@ def test_word_scores(documents):
         assert np.isfinite(rows[i].score) and rows[i].score < 0
 
 
+def test_attention_learns_from_every_training_text(spark):
+    # Made-up texts; the first one is long, and its last words stand nowhere else.
+    texts = ["go home now " * 3000 + "zebra quartz", *(f"the {i} birds sing" for i in range(150)), None]
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    ids = attention_scores.TextReader(BPE).read(pa.array(texts))[3]
+    per_id = np.bincount(ids, minlength=attention_scores.END + 1)
+    top = list(np.argsort(-per_id, kind="stable")[: attention_scores.OWN_CLASS])
+    pairs = collections.Counter(zip(ids, [attention_scores.END, *ids[:-1]], strict=True))
+    follows = np.zeros((len(per_id), len(top) + 1))
+    for (later, before), n in pairs.items():
+        follows[later, top.index(before) if before in top else -1] += n
+    found = attention_scores._follows(training, BPE, per_id)
+    assert np.array_equal(found, follows)
+    start = attention_scores.AttentionModel()
+    learnt, seen = attention_scores._learn_all(training, BPE, start, attention_scores.Vocabulary(per_id, found))
+    assert seen == len(ids) and np.isfinite(learnt.table).all() and not np.array_equal(learnt.table, start.table)
+
+
 def test_attention_looks_only_back():
     model, random_ids = attention_scores.AttentionModel(), np.random.default_rng(1).integers(0, 99, (2, attention_scores.WINDOW))
     random_ids[1, :9] = random_ids[0, :9]
