@@ -4,8 +4,8 @@ The model reads the ids of a text in overlapping windows and predicts the next i
 window that gives it the most context. Its output has two levels: attention predicts one of CLASSES classes, and counts
 over the whole training corpus give the id within its class. Frequent ids are classes of their own.
 
-The words' corpus frequencies enter too: a word's probability is a weighted mean of what attention gives its ids and, for
-frequent words, its corpus share. So the score is a proper log probability that uses counts of all training text.
+The words' corpus frequencies enter too: a word's probability is a weighted mean of what attention gives its ids and its
+corpus share. So the score is a proper log probability that uses counts of all training text.
 
 Learning: the driver finds a starting point on a sample of windows, then every task goes on with all windows of its own
 training texts, and the tasks' weights are averaged. All weights form one table of rows of SIZE numbers, so that
@@ -348,23 +348,31 @@ def score_texts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
             place = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
             known = np.where(keys[place] == hashes, frequency[place], 0) if len(keys) else np.zeros(len(hashes), np.int64)
             n = known[codes]
-            mixed = np.log10(np.maximum(ATTENTION_SHARE * spelled + (1 - ATTENTION_SHARE) * n / max(total, 1), 1e-300))
-            rare = n == 0
+            attention = np.maximum(ATTENTION_SHARE * spelled, 1e-300)
+            rare = n == 0  # the join below finds these words' counts
+            mixed = np.log10(attention + (1 - ATTENTION_SHARE) * n / max(total, 1))
             sums = [np.add.reduceat(v, ends[:-1]) for v in (mixed, np.where(rare, 0, np.log10(n + 1.0)), (~rare).astype(np.int64))]
             rare_at = np.concatenate([[0], np.cumsum(rare)])[ends].astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(rare_at), pa.array(hashes[codes[rare]]))
+            pairs = pa.StructArray.from_arrays([pa.array(hashes[codes[rare]]), pa.array(attention[rare])], ["key", "attention"])
+            lists = pa.ListArray.from_arrays(pa.array(rare_at), pairs)
             columns = [step.column("doc_id"), step.column("held_out"), pa.array(np.diff(ends)), *map(pa.array, sums), lists]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "score", "base", "known", "rare"])
 
-    schema = "doc_id long, held_out boolean, n_tokens long, score double, base double, known long, rare array<long>"
+    schema = "doc_id long, held_out boolean, n_tokens long, score double, base double, known long"
+    schema += ", rare array<struct<key: long, attention: double>>"
     scored = staged(documents.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key")
-    found = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("also"))
+    rare = scored.select("row", F.inline("rare")).join(words, "key")
+    share = F.col("n") * F.lit((1 - ATTENTION_SHARE) / max(total, 1))
+    gain = F.log10(F.col("attention") + share) - F.log10("attention")  # over the score without a corpus share
+    found = rare.groupBy("row").agg(
+        F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("also"), F.sum(gain).alias("gain")
+    )
     none = F.lit(0)
     base = F.col("base") + F.coalesce("more", none) - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
     return scored.join(found, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("also", none)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (F.col("score") + F.coalesce("gain", none)).alias("score"),
     )
 
 

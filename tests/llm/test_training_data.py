@@ -236,6 +236,14 @@ def test_word_scores(documents):
         assert np.isfinite(rows[i].score) and rows[i].score < 0
 
 
+def test_rare_words_follow_the_same_formula(documents, monkeypatch):
+    fixed = attention_scores.AttentionModel(), attention_scores.Vocabulary(np.ones(attention_scores.END + 1))
+    monkeypatch.setattr(attention_scores, "_fit", lambda *_: fixed)
+    whole = {r.doc_id: r.score for r in attention_scores.score_texts(documents, BPE).collect()}
+    monkeypatch.setattr(attention_scores, "HEAD_WORDS", 2)
+    assert {r.doc_id: r.score for r in attention_scores.score_texts(documents, BPE).collect()} == pytest.approx(whole)
+
+
 def test_attention_learns_from_every_training_text(spark):
     # Made-up texts; the first one is long, and its last words stand nowhere else.
     texts = ["go home now " * 3000 + "zebra quartz", *(f"the {i} birds sing" for i in range(150)), None]
