@@ -123,8 +123,11 @@ def read_daily_csv(spark: SparkSession, path: str, ddl_without_date: str) -> Dat
 
 
 def write_day_csv(day_features: DataFrame, destination: str) -> None:
-    """Write one day's feature rows as a single headed CSV at ``destination``, replacing it."""
-    day_features.coalesce(1).write.mode("overwrite").options(**CSV_WRITE).csv(destination)
+    """Write one day's feature rows as a single headed CSV at ``destination``, replacing it.
+
+    Only the writing goes through one task; the rows are read and filtered in parallel.
+    """
+    day_features.repartition(1).write.mode("overwrite").options(**CSV_WRITE).csv(destination)
 
 
 def drop_partitions(spark: SparkSession, table_path: str, days) -> list[str]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import pytest
@@ -12,8 +13,8 @@ import pytest
 from eventfold import spec
 from eventfold.operators.checks import select_required
 from eventfold.plans.runs import local_target, resolve_requests
-from eventfold.session import shared_dir
-from eventfold.sinks.tables import drop_partitions, export_daily_csv, read_daily_csv
+from eventfold.session import scratch_path, shared_dir
+from eventfold.sinks.tables import drop_partitions, export_daily_csv, read_daily_csv, write_day_csv
 from eventfold.sources.vocabulary import template_vocabulary
 
 VOCAB = ["path_goals", "path_n"]
@@ -100,3 +101,12 @@ def test_retention_floor(spark):
 
     df = spark.createDataFrame([("2",), ("x",), ("7",), (None,), (" 9 ",), ("3000000000",)], "t STRING")
     assert [r[0] for r in df.select(retention_days(F.col("t"))).collect()] == [5, 5, 7, 5, 9, 3_000_000_000]
+
+
+def test_published_day_is_one_file_read_in_parallel(spark):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int").asNondeterministic()
+    target = scratch_path(spark, "published-day")
+    write_day_csv(spark.range(0, 40, 1, 4).withColumn("task", task("id")), target)
+    back = spark.read.option("header", True).csv(target)
+    assert back.count() == 40 and len(back.inputFiles()) == 1
+    assert back.select("task").distinct().count() == 4
