@@ -1,7 +1,9 @@
 """Typed reads of property values kept as text in the ``properties`` map.
 
 Strings are stored as their text and every other JSON value as its compact JSON
-text, so typed reads are expressions over that text.
+text, so typed reads are expressions over that text.  Where that leaves open
+whether ``3`` was a number or a string, the parse lists the keys that hold
+strings beside the map (``text_keys``), and typed reads take it into account.
 """
 
 from __future__ import annotations
@@ -23,9 +25,16 @@ def as_integer_text(text: Column) -> Column:
     return F.when(text.rlike(INTEGRAL_PATTERN), F.regexp_extract(text, INTEGRAL_PATTERN, 1).try_cast("bigint"))
 
 
-def as_integer(props: Column, key: str) -> Column:
+def _unless_text(value: Column, key: str, text_keys: Column | None) -> Column:
+    """The value, or NULL if its key is known to hold a string; NULL ``text_keys`` leave no doubt about any key."""
+    if text_keys is None:
+        return value
+    return F.when(~F.coalesce(F.array_contains(text_keys, F.lit(key)), F.lit(False)), value)
+
+
+def as_integer(props: Column, key: str, text_keys: Column | None = None) -> Column:
     """The property as BIGINT when it is an integral JSON number, else NULL."""
-    return as_integer_text(as_text(props, key))
+    return _unless_text(as_integer_text(as_text(props, key)), key, text_keys)
 
 
 def as_list_text(text: Column) -> Column:
@@ -36,6 +45,6 @@ def as_list_text(text: Column) -> Column:
     return F.when(text.startswith("[") & strings, items)
 
 
-def as_list(props: Column, key: str) -> Column:
+def as_list(props: Column, key: str, text_keys: Column | None = None) -> Column:
     """The property as ARRAY<STRING> when it is a JSON array of strings, else NULL."""
-    return as_list_text(as_text(props, key))
+    return _unless_text(as_list_text(as_text(props, key)), key, text_keys)

@@ -98,7 +98,7 @@ def _log(spark: SparkSession, data_dir: str) -> EventLog:
 
 def scan_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed events: each landed line once (latest landing), valid lines only."""
-    return _log(spark, data_dir).events
+    return _log(spark, data_dir).events.drop("text_keys")
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def scan_events_by_date_and_name(
     names=spec.ANALYTIC_EVENTS,
 ) -> DataFrame:
     """Parsed events of a date range and exact event names."""
-    return src.select_events(_log(spark, data_dir).events, first_day, last_day, names)
+    return src.select_events(_log(spark, data_dir).events, first_day, last_day, names).drop("text_keys")
 
 
 def require_nonempty(
@@ -397,7 +397,7 @@ def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed events with resends collapsed."""
-    return dedup.deduplicated_events(_log(spark, data_dir).events)
+    return dedup.deduplicated_events(_log(spark, data_dir).events).drop("text_keys")
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

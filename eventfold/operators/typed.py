@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold import spec
@@ -37,7 +37,11 @@ def _projection_fields() -> dict[str, spec.Field]:
     return fields
 
 
-_READERS = {"text": as_text, "integer": as_integer, "list": as_list}
+_READERS = {"integer": as_integer, "list": as_list}
+
+
+def _typed_value(props: Column, f: spec.Field) -> Column:
+    return as_text(props, f.prop) if f.kind == "text" else _READERS[f.kind](props, f.prop, F.col("text_keys"))
 
 
 def analytic_projection(events: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def analytic_projection(events: DataFrame) -> DataFrame:
         suffix_of = F.when(F.col("event") == F.lit(s.name), F.lit(s.suffix)).otherwise(suffix_of)
     props = F.col("properties")
     cols = [F.col(c) for c in KEY_COLUMNS]
-    cols += [_READERS[f.kind](props, p).alias(_prop_column(p)) for p, f in _projection_fields().items()]
+    cols += [_typed_value(props, f).alias(_prop_column(p)) for p, f in _projection_fields().items()]
     return events.where(F.col("event").isin(*spec.ANALYTIC_EVENTS)).select(suffix_of.alias("kind"), *cols)
 
 

@@ -201,7 +201,7 @@ def processing_lag_by_day(events: DataFrame) -> DataFrame:
     """Per event day: delay from event time to collector processing, in milliseconds."""
     from eventfold.functions.values import as_integer
 
-    lag = as_integer(F.col("properties"), "mp_processing_time_ms") - F.col("time") * 1000
+    lag = as_integer(F.col("properties"), "mp_processing_time_ms", F.col("text_keys")) - F.col("time") * 1000
     return (
         events.select("event_date", lag.alias("lag_ms"))
         .where(F.col("lag_ms").isNotNull())

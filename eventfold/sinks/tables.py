@@ -14,6 +14,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfold.session import scratch_path
+
 # Table folders written by this process; partition drops are refused elsewhere.
 _WRITTEN_TABLES: set[str] = set()
 
@@ -35,15 +37,25 @@ def _days(first_day, last_day) -> list[str]:
     return [str(a + timedelta(days=i)) for i in range((b - a).days + 1)]
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def existing(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a path pattern (``*``), on any file system that Spark can reach."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [status.getPath().toString() for status in found or []]
+
 
+def overwrite_partitions(df: DataFrame, path: str, columns: list[str], fmt: str = "parquet", options=None) -> None:
+    """Write a partitioned table, replacing exactly the partitions that have rows in ``df``.
+
+    One task writes a partition, or more where adaptive execution finds it too large.
+    """
+    writer = df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.options(**(options or {})).partitionBy(*columns).format(fmt).save(path)
 
-def _present_days(df: DataFrame) -> set[str]:
-    """Days present in a day-partitioned result: one small aggregate, bounded by the range."""
-    return {str(r[0]) for r in df.select("event_date").distinct().collect()}
+
+def empty_folder(no_rows: DataFrame, path: str, fmt: str = "parquet", options=None) -> None:
+    """Leave a partition's folder without rows."""
+    no_rows.coalesce(1).write.mode("overwrite").options(**(options or {})).format(fmt).save(path)
 
 
 def stage_raw_events(events: DataFrame, path: str, run_id: str, day) -> DataFrame:
@@ -76,23 +88,18 @@ def latest_snapshot(staged: DataFrame) -> DataFrame:
 
 
 def _write_days(df: DataFrame, path: str, days: list[str], fmt: str, options: dict[str, str]) -> None:
+    # Written aside first: the plan runs once, and no day is replaced before all are computed.
     spark = df.sparkSession
-    present = _present_days(df)
-    writer = (
-        df.hint("rebalance", "event_date")  # one task a day, or more where adaptive execution finds a day too large
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**options)
-        .partitionBy("event_date")
-        .format(fmt)
-    )
-    writer.save(path)
+    aside = scratch_path(spark, "computed-days")
+    df.write.parquet(aside)
+    computed = spark.read.schema(df.schema).parquet(aside)
+    present = {str(r[0]) for r in computed.select("event_date").distinct().collect()}
+    overwrite_partitions(computed, path, ["event_date"], fmt, options)
     _remember(path)
-    empty = df.drop("event_date").limit(0)
-    for day in days:
+    for day in sorted(set(days) - present):
         target = f"{path.rstrip('/')}/event_date={day}"
-        if day not in present and _fs_exists(spark, target):
-            empty.coalesce(1).write.mode("overwrite").options(**options).format(fmt).save(target)
+        if existing(spark, target):
+            empty_folder(df.drop("event_date").limit(0), target, fmt, options)
 
 
 def write_feature_days(features: DataFrame, path: str, first_day, last_day) -> None:

@@ -11,11 +11,14 @@ with the first reason that applies.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventfold import spec
 from eventfold.functions.times import unix_date
-from eventfold.functions.values import as_integer_text
+from eventfold.functions.values import as_integer
 
 EXPORT_LINES_COLUMNS = ("export_file", "line_no", "landed_at", "line")
 EXPORT_LINES_DDL = "export_file STRING, line_no BIGINT, landed_at TIMESTAMP, line STRING"
@@ -47,6 +50,12 @@ NO_EVENT = "no_event"
 NO_PROPERTIES = "no_properties"
 NO_TIME = "no_time"
 
+# Properties that are read as numbers anywhere.
+NUMBER_KEYS = ("time", *spec.INTEGER_PROPERTIES)
+TYPED_KEYS = ("distinct_id", *NUMBER_KEYS, *spec.LIST_PROPERTIES)
+# Texts that another JSON value than a string also has: numbers, booleans, arrays and objects.
+_NOT_TEXT = r"^(-?[0-9][0-9.eE+-]*|true|false|\[.*\]|\{.*\})$"
+
 # JSON white space, allowed around a top-level object.
 _JSON_SPACE = " \t\r\n"
 
@@ -68,6 +77,20 @@ def one_landing_per_line(lines: DataFrame, latest: bool = True) -> DataFrame:
     return lines.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def _text_keys(line: Column, props: Column) -> Column:
+    """Which typed keys hold a JSON string, for the few lines where a value's text leaves its type open; else NULL.
+
+    The text map shows the number 3 and the string "3" alike.  The line is read again with its types if a number also
+    stands in it in quotes, if a string starts like a list, or if the user id looks like another JSON value.
+    """
+    numbers = [F.try_element_at(props, F.lit(k)) for k in NUMBER_KEYS]
+    quoted = [F.coalesce(line.contains(F.concat(F.lit('"'), n, F.lit('"'))), F.lit(False)) for n in numbers]
+    user = F.coalesce(F.try_element_at(props, F.lit("distinct_id")).rlike(_NOT_TEXT), F.lit(False))
+    values = F.try_variant_get(F.try_parse_json(line), "$.properties", "map<string,variant>")
+    texts = F.map_keys(F.map_filter(values, lambda k, v: k.isin(*TYPED_KEYS) & (F.schema_of_variant(v) == F.lit("STRING"))))
+    return F.when(reduce(lambda a, b: a | b, quoted, user | line.contains('"[')), texts)
+
+
 def _classified(lines: DataFrame) -> DataFrame:
     """Lines with the quarantine reason (NULL when valid) and the parsed fields.
 
@@ -75,13 +98,15 @@ def _classified(lines: DataFrame) -> DataFrame:
     generator.  The generator stops Catalyst from pushing the later filters on
     ``reason`` below the parse, which would repeat the parse inside the filter.
     """
+    others = [c for c in lines.columns if c not in EXPORT_LINES_COLUMNS]
     # As the only element of an array, a line must be one whole object: text behind it makes the array invalid.
     listed = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), LINE_SCHEMA, STRICT_JSON)
     single = F.try_element_at(F.filter(F.array(listed), lambda x: F.size(x) == 1), F.lit(1))
-    parsed = lines.select(*EXPORT_LINES_COLUMNS, F.get(single, F.lit(0)).alias("_j"))
+    parsed = lines.select(*EXPORT_LINES_COLUMNS, *others, F.get(single, F.lit(0)).alias("_j"))
+    parsed = parsed.withColumn("_texts", _text_keys(F.col("line"), F.col("_j.properties")))
     event_v = F.col("_j.event")
     props = F.col("_j.properties")
-    time = as_integer_text(F.try_element_at(props, F.lit("time")))
+    time = as_integer(props, "time", F.col("_texts"))
     text = F.trim(F.col("line"), F.lit(_JSON_SPACE))
     is_object = F.col("_j").isNotNull() & text.startswith("{") & text.endswith("}")
     event_is_text = F.coalesce(F.schema_of_variant(event_v) == F.lit("STRING"), F.lit(False))
@@ -96,23 +121,23 @@ def _classified(lines: DataFrame) -> DataFrame:
         F.variant_get(event_v, "$", "string").alias("event"),
         time.alias("time"),
         props.alias("properties"),
+        F.col("_texts").alias("text_keys"),
     )
-    return parsed.select(*EXPORT_LINES_COLUMNS, F.inline(F.array(row)))
+    return parsed.select(*EXPORT_LINES_COLUMNS, *others, F.inline(F.array(row)))
 
 
-def _parsed_columns(classified: DataFrame, keep_line: bool = False) -> DataFrame:
-    extra = ["line"] if keep_line else []
-    return classified.where(F.col("reason").isNull()).select(
-        *extra,
-        "export_file",
-        "line_no",
-        "landed_at",
-        "event",
+def _event_fields() -> list[Column]:
+    """The parsed columns of a classified valid line, and ``text_keys`` for typed reads."""
+    user = F.try_element_at(F.col("properties"), F.lit("distinct_id"))
+    is_text = F.coalesce(F.array_contains("text_keys", F.lit("distinct_id")), F.lit(True))
+    return [
+        F.col("event"),
         unix_date(F.col("time")).alias("event_date"),
-        "time",
-        F.try_element_at(F.col("properties"), F.lit("distinct_id")).alias("distinct_id"),
-        "properties",
-    )
+        F.col("time"),
+        F.when(is_text, user).alias("distinct_id"),
+        F.col("properties"),
+        F.col("text_keys"),
+    ]
 
 
 def parse_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
@@ -121,8 +146,12 @@ def parse_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     Columns: export_file, line_no, landed_at, event (as written), event_date (UTC
     date of ``time``), time, distinct_id, properties (strings as text, other values
     as compact JSON text, JSON null as NULL); with ``keep_line`` the raw text too.
+    ``text_keys`` follows: where the text of a number leaves open whether it was a
+    string, the keys that hold strings (see ``functions.values``).
     """
-    return _parsed_columns(_classified(lines), keep_line)
+    extra = ["line"] if keep_line else []
+    valid = _classified(lines).where(F.col("reason").isNull())
+    return valid.select(*extra, "export_file", "line_no", "landed_at", *_event_fields())
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
@@ -130,27 +159,18 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return _classified(lines).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed events and quarantined lines of the same input, from one classification."""
-    c = _classified(lines)
-    return _parsed_columns(c), c.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its parsed fields, or with the reason why it has none.
 
-def lines_with_event_date(lines: DataFrame) -> DataFrame:
-    """Raw lines with the event_date of the event they hold (NULL for unreadable lines)."""
+    Columns: those of ``lines`` (``line`` is NULL for valid lines), reason, and the parsed event's columns (all NULL for
+    unreadable lines).
+    """
     c = _classified(lines)
-    day = F.when(F.col("reason").isNull(), unix_date(F.col("time")))
-    return c.select(*EXPORT_LINES_COLUMNS, day.alias("event_date"))
-
-
-def scan_events(spark: SparkSession, path: str) -> DataFrame:
-    """Parsed events of a landed-lines table: each line once, from its latest landing."""
-    return parse_lines(one_landing_per_line(read_export_lines(spark, path)))
-
-
-def scan_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Quarantined lines of a landed-lines table: each line once, from its latest landing."""
-    return quarantine_lines(one_landing_per_line(read_export_lines(spark, path)))
+    valid = F.col("reason").isNull()
+    names = [*PARSED_COLUMNS[3:], "text_keys"]
+    fields = [F.when(valid, f).alias(n) for f, n in zip(_event_fields(), names)]
+    line = F.when(~valid, F.col("line")).alias("line")
+    return c.select(*[line if x == "line" else F.col(x) for x in lines.columns], "reason", *fields)
 
 
 def export_day(export_file: Column) -> Column:

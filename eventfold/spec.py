@@ -132,6 +132,12 @@ EVENT_SPECS = {
     for s in (FIRST_START_SPEC, CONVERSATION_STARTED_SPEC, CONVERSATION_COMPLETED_SPEC, AB_VOICE_SPEC, SUBSCRIPTION_SPEC)
 }
 
+# Properties read as numbers or lists, whose JSON type therefore matters.
+INTEGER_PROPERTIES = tuple(
+    sorted({f.prop for s in EVENT_SPECS.values() for f in s.fields if f.kind == "integer"} | {"mp_processing_time_ms"})
+)
+LIST_PROPERTIES = tuple(sorted({f.prop for s in EVENT_SPECS.values() for f in s.fields if f.kind == "list"}))
+
 # Leading columns of the feature table, before the path_* block.
 FEATURE_HEAD = (
     "distinct_id",

@@ -1,24 +1,16 @@
-"""Keep the staged events, quarantine, counts and the daily feature table current as export files land.
+"""Keep the event log and everything derived from it current as export files land.
 
-A collector drops each landing of an export file (the file's lines with their
-``line_no`` and ``landed_at``) as one Parquet file into a landing folder.  One
-Structured Streaming query reads that folder in arrival order and hands each
+A collector drops each landing of an export file (the file's lines with their ``line_no`` and ``landed_at``) as one
+Parquet file into a landing folder.  One Structured Streaming query reads that folder in arrival order and hands each
 micro-batch to :meth:`LandingJob.process_batch`, which
 
-1. stages the batch's raw lines under its batch id, partitioned by event day
-   (so a replayed batch overwrites itself and a day's lines are read alone);
-2. stages each file line the first time it lands: valid lines as parsed events,
-   the others in the quarantine, after an anti-join against earlier batches
-   that reads only the export days the batch touches;
-3. records the batch's new per-(day, event) counts and new (day, user) pairs;
-4. recomputes the feature table for every event day the batch touched, from all
-   lines landed so far (latest landing per line), replacing those days.
-
-Every step reads earlier batches only (``batch_id`` below the current one) and
-overwrites the current batch's own partitions, so replaying a batch after a
-failure changes nothing, and a restart resumes from the checkpoint.  Exact
-distinct counts and the ``lag`` window are not supported on streaming
-DataFrames, which is why the work happens per micro-batch on static tables.
+1. merges the landed lines into the day-partitioned event log and its quarantine (:class:`DayLog`), which also tells
+   which event days changed, those that a corrected line has left included;
+2. recomputes the counts, active users and feature rows of just these days from the log, and replaces them.
+
+Both steps replace whole partitions, so replaying a batch after a failure changes nothing, and a restart resumes from
+the checkpoint.  Exact distinct counts and the ``lag`` window are not supported on streaming DataFrames, which is why
+the work happens per micro-batch on static tables.
 """
 
 from __future__ import annotations
@@ -30,35 +22,21 @@ from pyspark.sql.streaming import StreamingQuery
 from eventfold import spec
 from eventfold.operators.typed import EventTables
 from eventfold.plans.features import backfill_features
-from eventfold.sinks.tables import replace_days
+from eventfold.sinks.tables import existing, replace_days
 from eventfold.sources import export_lines as src
+from eventfold.streaming.day_log import DayLog
 
-ALL_OUTPUTS = frozenset({"staged", "quarantine", "event_counts", "active_users", "features"})
-
-RAW_DDL = "export_file STRING, line_no BIGINT, landed_at TIMESTAMP, line STRING, event_date DATE, batch_id BIGINT"
-STAGED_DDL = src.PARSED_DDL + ", export_day DATE, batch_id BIGINT"
-QUARANTINE_DDL = src.QUARANTINE_DDL + ", export_day DATE, batch_id BIGINT"
-COUNTS_DDL = "event_date DATE, event STRING, lines BIGINT, batch_id BIGINT"
-USER_DAYS_DDL = "distinct_id STRING, event_date DATE, batch_id BIGINT"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
+ALL_OUTPUTS = frozenset({"event_counts", "active_users", "features"})
 
-def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
-    )
+COUNTS_DDL = "event STRING, lines BIGINT, event_date DATE"
+USERS_DDL = "users BIGINT, event_date DATE"
 
 
 class LandingJob:
-    """The streaming job's tables under one folder, and its per-batch logic."""
+    """The streaming job's tables under one folder, and its per-batch logic.
+
+    The event log and its quarantine are always kept; ``outputs`` names the derived tables to keep beside them.
+    """
 
     def __init__(
         self, spark: SparkSession, root: str, vocabulary: list[str] | None = None, outputs=ALL_OUTPUTS
@@ -69,13 +47,7 @@ class LandingJob:
         self.outputs = frozenset(outputs)
         if "features" in self.outputs and not self.vocabulary:
             raise ValueError("the feature table needs a path vocabulary")
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _read(self, name: str, ddl: str) -> DataFrame | None:
-        p = self.path(name)
-        return self.spark.read.schema(ddl).parquet(p) if _exists(self.spark, p) else None
+        self.log = DayLog(spark, f"{self.root}/log")
 
     # The stream ---------------------------------------------------------------------------
 
@@ -100,110 +72,49 @@ class LandingJob:
     # One micro-batch --------------------------------------------------------------------------
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select(*src.EXPORT_LINES_COLUMNS).persist()
-        try:
-            self._process(lines, int(batch_id))
-        finally:
-            lines.unpersist()
-
-    def _process(self, lines: DataFrame, batch_id: int) -> None:
-        bid = F.lit(batch_id).cast("bigint")
-        parsed, bad = src.split_lines(lines)
-        if "features" in self.outputs:
-            raw = src.lines_with_event_date(lines)
-            _overwrite_partitions(raw.withColumn("batch_id", bid), self.path("raw_lines"), ["event_date", "batch_id"])
-
-        first_seen = self.outputs & {"staged", "quarantine", "event_counts", "active_users"}
-        new_valid = None
-        if first_seen:
-            new_valid, new_bad = self._first_landings(parsed, bad, batch_id)
-            _overwrite_partitions(new_valid.withColumn("batch_id", bid), self.path("staged"), ["export_day", "batch_id"])
-            _overwrite_partitions(new_bad.withColumn("batch_id", bid), self.path("quarantine"), ["export_day", "batch_id"])
-            new_valid = self._read("staged", STAGED_DDL).where(F.col("batch_id") == bid)
-
+        days = self.log.merge(batch, int(batch_id))
+        if not days:
+            return
+        events = self.log.events(days)
         if "event_counts" in self.outputs:
-            delta = new_valid.groupBy("event_date", "event").agg(F.count(F.lit(1)).alias("lines"))
-            _overwrite_partitions(delta.withColumn("batch_id", bid), self.path("event_counts"), ["batch_id"])
-
+            counts = events.groupBy("event_date", "event").agg(F.count(F.lit(1)).alias("lines"))
+            replace_days(counts, f"{self.root}/event_counts", days)
         if "active_users" in self.outputs:
-            pairs = new_valid.where(F.col("distinct_id").isNotNull()).select("distinct_id", "event_date").distinct()
-            seen = self._read("user_days", USER_DAYS_DDL)
-            if seen is not None:
-                days = pairs.select("event_date").distinct()
-                earlier = seen.where(F.col("batch_id") < bid).join(days, "event_date", "left_semi")
-                pairs = pairs.join(earlier.select("distinct_id", "event_date"), ["distinct_id", "event_date"], "left_anti")
-            _overwrite_partitions(pairs.withColumn("batch_id", bid), self.path("user_days"), ["event_date", "batch_id"])
-
+            # Users first, then their number: no day's users are gathered in one task.
+            users = events.where("distinct_id is not null").select("event_date", "distinct_id").distinct()
+            by_day = users.groupBy("event_date").agg(F.count(F.lit(1)).alias("users"))
+            quiet = events.select("event_date").distinct().withColumn("users", F.lit(0).cast("bigint"))
+            whole = by_day.unionByName(quiet).groupBy("event_date").agg(F.sum("users").alias("users"))
+            replace_days(whole, f"{self.root}/active_users", days)
         if "features" in self.outputs:
-            self._refresh_features(parsed, batch_id)
-
-    def _first_landings(self, parsed: DataFrame, bad: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The batch's lines not staged or quarantined by an earlier batch, each at its earliest landing."""
-        day = src.export_day(F.col("export_file"))
-        valid = src.one_landing_per_line(parsed, latest=False).withColumn("export_day", day)
-        invalid = src.one_landing_per_line(bad, latest=False).withColumn("export_day", day)
-        keys = ["export_file", "line_no"]
-        earlier = []
-        for name, ddl in (("staged", STAGED_DDL), ("quarantine", QUARANTINE_DDL)):
-            t = self._read(name, ddl)
-            if t is not None:
-                earlier.append(t.where(F.col("batch_id") < F.lit(batch_id)).select("export_day", *keys))
-        if earlier:
-            seen = earlier[0] if len(earlier) == 1 else earlier[0].unionByName(earlier[1])
-            batch_days = valid.select("export_day").unionByName(invalid.select("export_day")).distinct()
-            seen = seen.join(batch_days, "export_day", "left_semi").select(*keys)
-            valid = valid.join(seen, keys, "left_anti")
-            invalid = invalid.join(seen, keys, "left_anti")
-        # A line valid in one landing of the batch and unreadable in another counts as valid.
-        invalid = invalid.join(valid.select(*keys), keys, "left_anti")
-        return (
-            valid.select(*src.PARSED_COLUMNS, "export_day"),
-            invalid.select(*src.QUARANTINE_COLUMNS, "export_day"),
-        )
-
-    def _refresh_features(self, parsed: DataFrame, batch_id: int) -> None:
-        """Recompute the feature rows of every event day among the batch's valid lines."""
-        touched = sorted(str(r[0]) for r in parsed.select("event_date").distinct().collect() if r[0] is not None)
-        if not touched:
-            return
-        raw = self._read("raw_lines", RAW_DDL)
-        days = [F.lit(d).cast("date") for d in touched]
-        landed = raw.where(F.col("event_date").isin(*days) & (F.col("batch_id") <= F.lit(batch_id)))
-        events = src.parse_lines(src.one_landing_per_line(landed.select(*src.EXPORT_LINES_COLUMNS)))
-        tables = EventTables.from_events(events.where(F.col("event_date").isin(*days)))
-        rows = backfill_features(tables, self.vocabulary, touched[0], touched[-1])
-        replace_days(rows, self.path("features"), touched)
+            rows = backfill_features(EventTables.from_events(events), self.vocabulary, days[0], days[-1])
+            replace_days(rows, f"{self.root}/features", days)
 
     # Results -------------------------------------------------------------------------------
 
+    def _table(self, name: str, ddl: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        if not existing(self.spark, path):
+            return self.spark.createDataFrame([], ddl)
+        return self.spark.read.schema(ddl).parquet(path)
+
     def staged_events(self) -> DataFrame:
-        """Every distinct valid file line once, with the landed_at of its first landing."""
-        t = self._read("staged", STAGED_DDL)
-        return t.select(*src.PARSED_COLUMNS) if t is not None else self.spark.createDataFrame([], src.PARSED_DDL)
+        """Every valid file line once, with the landed_at of its first landing."""
+        return self.log.events(first_landing=True).select(*src.PARSED_COLUMNS)
 
     def quarantined(self) -> DataFrame:
-        """Every distinct unreadable file line once, with its reason and first landing."""
-        t = self._read("quarantine", QUARANTINE_DDL)
-        return t.select(*src.QUARANTINE_COLUMNS) if t is not None else self.spark.createDataFrame([], src.QUARANTINE_DDL)
+        """Every unreadable file line once, with its reason and first landing."""
+        return self.log.quarantine(first_landing=True)
 
     def event_counts(self) -> DataFrame:
-        """Distinct valid file lines per (event_date, event) so far."""
-        t = self._read("event_counts", COUNTS_DDL)
-        if t is None:
-            return self.spark.createDataFrame([], "event_date DATE, event STRING, lines BIGINT")
-        return t.groupBy("event_date", "event").agg(F.sum("lines").cast("bigint").alias("lines"))
+        """Valid file lines per (event_date, event) so far."""
+        return self._table("event_counts", COUNTS_DDL).select("event_date", "event", "lines")
 
     def active_users(self) -> DataFrame:
         """Distinct non-null users per event day so far."""
-        t = self._read("user_days", USER_DAYS_DDL)
-        if t is None:
-            return self.spark.createDataFrame([], "event_date DATE, users BIGINT")
-        return t.groupBy("event_date").agg(F.count(F.lit(1)).alias("users"))
+        return self._table("active_users", USERS_DDL).select("event_date", "users")
 
     def features(self) -> DataFrame:
         """The daily feature table kept current by the stream."""
-        ddl = spec.feature_ddl(self.vocabulary, with_date=False) + ", event_date DATE"
-        p = self.path("features")
-        if not _exists(self.spark, p):
-            return self.spark.createDataFrame([], ddl).select("event_date", *spec.feature_columns(self.vocabulary))
-        return self.spark.read.schema(ddl).parquet(p).select("event_date", *spec.feature_columns(self.vocabulary))
+        table = self._table("features", f"{spec.feature_ddl(self.vocabulary)}, event_date DATE")
+        return table.select("event_date", *spec.feature_columns(self.vocabulary))

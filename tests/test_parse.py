@@ -7,6 +7,7 @@ import datetime as dt
 from conftest import lines_frame
 
 from eventfold.functions.values import as_list_text
+from eventfold.operators.typed import EventTables
 from eventfold.sources.export_lines import one_landing_per_line, parse_lines, quarantine_lines
 
 EARLY = dt.datetime(2025, 3, 11, 4, 0, tzinfo=dt.timezone.utc)
@@ -91,3 +92,23 @@ def test_lists_hold_only_strings(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r[0]: r[1] for r in rows.select("i", as_list_text(rows.t)).collect()}
     assert got == {0: ["a", "b"], 1: [], **dict.fromkeys(range(2, 8))}
+
+
+def test_strings_are_no_numbers_lists_or_missing_ids(spark):
+    # Made-up lines whose values have another JSON type than usual, and the usual ones beside them.
+    texts = [
+        {"time": "1741626000"},
+        {"time": 1741626000, "distinct_id": 42, "Conversation Index": "3", "Date: Hour of the Day": "3"},
+        {"time": 1741626000, "distinct_id": "42", "Conversation Index": 3, "Date: Hour of the Day": "3"},
+        {"time": 1741626000, "distinct_id": True, "Paths Completed": '["a"]'},
+        {"time": 1741626000, "distinct_id": "u", "Paths Completed": ["a"], "Duration (s)": "7"},
+        {"time": 1741626000, "distinct_id": None, "Duration (s)": 7.0},
+    ]
+    lines = lines_frame(spark, [(F1, n, None, ("Conversation Completed", t)) for n, t in enumerate(texts)])
+    assert [r["reason"] for r in quarantine_lines(lines).collect()] == ["no_time"]
+    done = EventTables.from_events(parse_lines(lines)).completions
+    got = {r["line_no"]: r for r in done.collect()}
+    assert {n: r["distinct_id"] for n, r in got.items()} == {1: None, 2: "42", 3: None, 4: "u", 5: None}
+    assert {n: r["conversationindexconcom"] for n, r in got.items()} == {1: None, 2: 3, 3: None, 4: None, 5: None}
+    assert {n: r["pathscompletedconcom"] for n, r in got.items()} == {1: None, 2: None, 3: None, 4: ["a"], 5: None}
+    assert {n: r["duration(s)concom"] for n, r in got.items()} == {1: None, 2: None, 3: None, 4: None, 5: 7}

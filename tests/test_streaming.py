@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from eventfold.operators.typed import EventTables
 from eventfold.plans.features import backfill_features
 from eventfold.session import shared_dir
-from eventfold.sources.export_lines import one_landing_per_line, parse_lines
+from eventfold.sources.export_lines import one_landing_per_line, parse_lines, quarantine_lines
+from eventfold.streaming.day_log import DayLog
 from eventfold.streaming.landings import LandingJob
 
 VOCAB = ["path_goals", "path_n"]
@@ -52,6 +53,7 @@ def test_replayed_batches_change_nothing(spark):
     job.process_batch(two, 1)
     before = {n: sorted(map(tuple, getattr(job, n)().collect())) for n in
               ("staged_events", "quarantined", "event_counts", "active_users", "features")}
+    job.process_batch(one, 0)
     job.process_batch(two, 1)
     after = {n: sorted(map(tuple, getattr(job, n)().collect())) for n in before}
     assert before == after
@@ -72,3 +74,71 @@ def test_replayed_batches_change_nothing(spark):
     got = job.features()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
     assert expected.select(*got.columns).exceptAll(got).count() == 0
+
+
+def _equal(a, b):
+    return a.exceptAll(b.select(*a.columns)).count() == 0 and b.select(*a.columns).exceptAll(a).count() == 0
+
+
+def _comparable(events):
+    """Maps cannot be compared, their entries can."""
+    return events.drop("text_keys").withColumn("properties", F.to_json(F.array_sort(F.map_entries("properties"))))
+
+
+def test_corrected_landings_equal_the_batch_result(spark):
+    # Made-up corrections: a line moves to another day, one becomes readable, one unreadable, one changes its event.
+    file = "exports/2025-03-10/all_events_c.jsonl"
+    start = _ev("Company First Start", "u1", None, DAY1 + 100, "2025-03-10T00:01:40")
+    talk = _ev("Conversation Started", "u1", "c1", DAY1 + 200, "2025-03-10T00:03:20")
+    moved = _ev("Conversation Started", "u1", "c1", DAY2 + 200, "2025-03-11T00:03:20")
+    later = _ev("Company First Start", "u1", None, DAY2 + 5, "2025-03-11T00:00:05")
+    first = lines_frame(spark, [(file, 1, T1, start), (file, 2, T1, talk), (file, 3, T1, '{"event":"Conv'),
+                                (file, 4, T1, ("App Opened", {"time": DAY1 + 9})), (file, 5, T1, ("Only", {"time": 5}))])
+    second = lines_frame(spark, [(file, 1, T2, start), (file, 2, T2, moved), (file, 3, T2, later), (file, 4, T2, "{"),
+                                 (file, 5, T2, ("Only", {"time": 90_000}))])
+    batches = [[first, second], [first.unionByName(second)], [second, first]]
+    for landed in batches:
+        job = LandingJob(spark, f"{shared_dir(spark)}/landing-test-{uuid.uuid4().hex[:8]}", VOCAB)
+        for n, lines in enumerate(landed):
+            job.process_batch(lines, n)
+        latest = one_landing_per_line(first.unionByName(second))
+        events = parse_lines(latest)
+        assert _equal(_comparable(job.log.events()), _comparable(events))
+        assert _equal(job.log.quarantine(), quarantine_lines(latest))
+        assert _equal(job.features(), backfill_features(EventTables.from_events(events), VOCAB, "1970-01-01", "2025-03-11"))
+        assert _equal(job.event_counts(), events.groupBy("event_date", "event").agg(F.count("*").alias("lines")))
+        assert {str(r["event_date"]): r["users"] for r in job.active_users().collect()} == {
+            "1970-01-02": 0, "2025-03-10": 1, "2025-03-11": 1}
+        # A day's folder, read alone, holds that day; the day that lost its only event reads as empty.
+        assert job.log.events(["2025-03-11"]).count() == 2
+        assert job.log.events(["1970-01-01"]).count() == 0
+
+
+def test_a_stopped_merge_is_finished_on_replay(spark, monkeypatch):
+    one, two = _landings(spark)
+    job = LandingJob(spark, f"{shared_dir(spark)}/landing-test-{uuid.uuid4().hex[:8]}", VOCAB)
+    job.process_batch(one, 0)
+
+    def stop(*args):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr("eventfold.streaming.landings.replace_days", stop)
+        try:
+            job.process_batch(two, 1)
+        except RuntimeError:
+            pass
+    job.process_batch(two, 1)
+    events = parse_lines(one_landing_per_line(one.unionByName(two)))
+    assert _equal(job.features(), backfill_features(EventTables.from_events(events), VOCAB, "2025-03-10", "2025-03-11"))
+
+
+def test_other_days_are_left_alone(spark):
+    one, two = _landings(spark)
+    log = DayLog(spark, f"{shared_dir(spark)}/log-test-{uuid.uuid4().hex[:8]}")
+    assert log.merge(one, 0) == ["2025-03-10"]
+    files = set(log.events().select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
+    only_b = two.where(F.col("export_file").endswith("b.jsonl"))
+    assert log.merge(only_b, 1) == ["2025-03-10", "2025-03-11"]
+    assert log.merge(only_b.withColumn("landed_at", F.col("landed_at") + F.expr("interval 1 day")), 2) == []
+    assert files <= set(log.events().select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
