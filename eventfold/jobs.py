@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from eventfold import spec
 from eventfold.operators import catalog, checks, dedup, labels, temporal
 from eventfold.operators.typed import EventTables
-from eventfold.plans import features, reconcile, reports, runs
+from eventfold.plans import features, reconcile, reports, runs, snapshots
 from eventfold.session import scratch_path
 from eventfold.sinks import tables as sinks
 from eventfold.sources import export_lines as src
 from eventfold.sources.vocabulary import read_vocabulary, read_vocabulary_table
+from eventfold.streaming import erasure
+from eventfold.streaming.day_log import DayLog
 
 DEFAULT_DAY = "2025-03-10"
 DEFAULT_SHIFT_DAYS = 134
@@ -101,9 +103,11 @@ def scan_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     return _log(spark, data_dir).events.drop("text_keys")
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that cannot be read as an event, with the reason."""
-    return _log(spark, data_dir).quarantine
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the lines that cannot be read as an event to a table of their own, with the reason; returns that table."""
+    target = path or scratch_path(spark, "quarantine")
+    _log(spark, data_dir).quarantine.write.mode("overwrite").parquet(target)
+    return spark.read.schema(src.QUARANTINE_DDL).parquet(target)
 
 
 def scan_events_by_date_and_name(
@@ -156,10 +160,20 @@ def export_daily_csv(
 
 
 def expire_partitions(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, retention: str = DEFAULT_RETENTION
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, retention: str = DEFAULT_RETENTION, tables=()
 ) -> DataFrame:
-    """Event days with their age and whether retention expires them."""
-    return checks.expire_partitions(_log(spark, data_dir).events, as_of, retention)
+    """Event days with their age and whether retention expires them.
+
+    ``tables`` names folders of staging and export tables.  Their partitions of the expired days are dropped, and no others.
+    """
+    days = checks.expire_partitions(_log(spark, data_dir).events, as_of, retention)
+    if tables:
+        expired = {f"event_date={r['event_date']}" for r in days.where("expired").select("event_date").collect()}
+        for path in tables:
+            held = sinks.written_partitions(spark, path).collect()
+            old = {r["partition"]: r["format"] for r in held if r["partition"].partition("/")[0] in expired}
+            sinks.drop_partitions(spark, path, old)
+    return days
 
 
 # Catalog and typed tables ----------------------------------------------------------------
@@ -276,29 +290,59 @@ def first_start_to_conversation_hours(spark: SparkSession, data_dir: str) -> Dat
 # Feature tables -------------------------------------------------------------------------------
 
 
-def daily_features(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """The flagship: one day of events into the feature table (template labels only).
+def _one_day(spark: SparkSession, data_dir: str, day: str, log_path: str | None, extend: bool, path: str | None) -> DataFrame:
+    """Compute, export and read back one day's feature table."""
+    log = _log(spark, data_dir)
+    if log_path:
+        events = DayLog(spark, log_path).events([day])
+    else:
+        events = log.events.where(F.col("event_date") == F.lit(day).cast("date"))
+    tables = EventTables.from_events(events).staged(scratch_path(spark, "analytic-events"))
+    if tables.projection.isEmpty():
+        checks.require_nonempty(spark, events, day, day)
+    rows = features.backfill_features(tables, log.vocabulary, day, day) if not extend else features.feature_table(
+        tables, log.vocabulary, extend=True
+    )
+    target = path or scratch_path(spark, "daily-export")
+    sinks.export_daily_csv(rows, target, day, day)
+    names = [c for c in rows.columns if c.startswith(spec.PATH_PREFIX)]
+    back = sinks.read_daily_csv(spark, target, spec.feature_ddl(names))
+    return back.where(F.col("event_date") == F.lit(day).cast("date")).select(*spec.feature_columns(names))
+
+
+def daily_features(
+    spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, log_path: str | None = None, path: str | None = None
+) -> DataFrame:
+    """The flagship: one day of events into the feature table (template labels only), exported as the day's CSV.
 
-    Fails on an empty day.
+    With ``log_path``, the folder of an event log kept by day, only that day of the log is read.  Fails on an empty day.
     """
-    log = _log(spark, data_dir)
-    checks.require_nonempty(spark, log.events, day, day)
-    return features.daily_features(log.staged, log.vocabulary, day)
+    return _one_day(spark, data_dir, day, log_path, False, path)
 
 
-def daily_features_extended(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def daily_features_extended(
+    spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, log_path: str | None = None, path: str | None = None
+) -> DataFrame:
     """One day's feature table where labels outside the template add their own columns."""
-    log = _log(spark, data_dir)
-    checks.require_nonempty(spark, log.events, day, day)
-    return features.daily_features(log.staged, log.vocabulary, day, extend=True)
+    return _one_day(spark, data_dir, day, log_path, True, path)
 
 
 def backfill_features(
-    spark: SparkSession, data_dir: str, first_day: str = spec.SPAN_FIRST_DAY, last_day: str = spec.SPAN_LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first_day: str = spec.SPAN_FIRST_DAY,
+    last_day: str = spec.SPAN_LAST_DAY,
+    path: str | None = None,
 ) -> DataFrame:
-    """Every day of a range computed on its own, in one job."""
+    """Every day of a range computed on its own, in one job, and written to a table partitioned by event day."""
     log = _log(spark, data_dir)
-    return features.backfill_features(log.staged, log.vocabulary, first_day, last_day)
+    target = path or scratch_path(spark, "feature-days")
+    rows = features.backfill_features(log.staged, log.vocabulary, first_day, last_day)
+    sinks.write_feature_days(rows, target, first_day, last_day)
+    back = sinks.read_feature_days(spark, target, spec.feature_ddl(log.vocabulary))
+    return back.where(F.col("event_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).select(
+        "event_date", *spec.feature_columns(log.vocabulary)
+    )
 
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,14 +385,37 @@ def run_requested_days(spark: SparkSession, data_dir: str, export_path: str | No
 
 
 def publish_export(spark: SparkSession, data_dir: str, write_root: str | None = None) -> DataFrame:
-    """Publish each ok run's day export to its mode's destination.
+    """Publish each ok run's day export, as one file, to the destination URI of its mode.
+
+    ``write_root`` mirrors every destination below a folder instead, for dry runs.
+    """
+    log = _log(spark, data_dir)
+    return runs.publish_export(log.events, log.staged, log.vocabulary, log.requests, write_root)
+
+
+def repair_exports(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Find the days whose standing export no longer equals their feature rows, and rewrite just these exports."""
+    log = _log(spark, data_dir)
+    target = path or scratch_path(spark, "repaired-exports")
+    return snapshots.repair_exports(log.lines, log.vocabulary, log.requests, target)
+
+
+def daily_feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the latest landing that changed its feature rows."""
+    log = _log(spark, data_dir)
+    return snapshots.feature_freshness(log.lines, log.vocabulary)
 
-    ``write_root`` mirrors every destination below a folder (dry runs); by default
-    it is a fresh folder below the shared checkpoint folder.
+
+def erase_users(spark: SparkSession, data_dir: str, ids=erasure.MONITOR_IDS, root: str | None = None) -> DataFrame:
+    """Erase users from the raw log and everything derived from it; returns the affected files.
+
+    ``root`` is the folder of an :class:`ErasableLog`; by default one is built from the landed lines first.
     """
     log = _log(spark, data_dir)
-    root = write_root or scratch_path(spark, "published")
-    return runs.publish_export(log.events, log.staged, log.vocabulary, log.requests, root)
+    kept = erasure.ErasableLog(spark, root or scratch_path(spark, "erasable-log"), log.vocabulary)
+    if root is None:
+        kept.add(log.lines, 0)
+    return kept.erase(ids)
 
 
 # Reports --------------------------------------------------------------------------------------
@@ -405,6 +472,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_arrivals(_log(spark, data_dir).events)
 
 
+def conversation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per conversation of every user, with its completion, voice arm and subscription."""
+    return reports.conversation_outcomes(_log(spark, data_dir).events)
+
+
 def export_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per export file with landings, delay and line counts."""
     log = _log(spark, data_dir)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from eventfold import spec
 from eventfold.functions.encoding import multi_hot
+from eventfold.functions.times import parse_local_time
+from eventfold.functions.values import as_integer, as_list, as_text
 from eventfold.operators.joins import join_on_keys
 from eventfold.operators.typed import EventTables
 from eventfold.sources.export_lines import export_day
@@ -199,8 +201,6 @@ def days_touched_by_landings(landed_events: DataFrame) -> DataFrame:
 
 def processing_lag_by_day(events: DataFrame) -> DataFrame:
     """Per event day: delay from event time to collector processing, in milliseconds."""
-    from eventfold.functions.values import as_integer
-
     lag = as_integer(F.col("properties"), "mp_processing_time_ms", F.col("text_keys")) - F.col("time") * 1000
     return (
         events.select("event_date", lag.alias("lag_ms"))
@@ -400,3 +400,40 @@ def feature_day_profile(daily: DataFrame, days: DataFrame) -> DataFrame:
         "max_hours_since_start",
         "mean_num_convo",
     )
+
+
+def conversation_outcomes(events: DataFrame) -> DataFrame:
+    """One row per (user, conversation) that was started or completed, with what came of it.
+
+    Of several events of one name the first by time, file and line counts, so resent events change nothing.  One
+    aggregation finds all four of them: each task first reduces its own rows, and no conversation is gathered.
+    """
+    props, texts = F.col("properties"), F.col("text_keys")
+    started = parse_local_time(as_text(props, "Conversation Started at")).alias("started_at")
+    details = {
+        spec.CONVERSATION_STARTED: ["event_date", started],
+        spec.CONVERSATION_COMPLETED: [
+            "event_date", started,
+            as_integer(props, "Duration (s)", texts).alias("duration_s"),
+            as_integer(props, "Emotion Before Scaled", texts).alias("emotion_before"),
+            as_integer(props, "Emotion After Scaled", texts).alias("emotion_after"),
+            as_list(props, "Paths Completed", texts).alias("paths"),
+        ],
+        spec.AB_VOICE: [as_text(props, "Value").alias("voice")],
+        spec.SUBSCRIPTION: [as_text(props, "Frequency").alias("frequency")],
+    }
+    firsts = [
+        F.min(F.when(F.col("event") == name, F.struct("time", "export_file", "line_no", *columns))).alias(alias)
+        for (name, columns), alias in zip(details.items(), ("start", "completion", "arm", "subscription"))
+    ]
+    keyed = events.where(F.col("event").isin(*details)).withColumn("conversationid", as_text(props, "Conversation ID"))
+    found = keyed.where("distinct_id is not null and conversationid is not null").groupBy("distinct_id", "conversationid")
+    either = F.when(F.col("start").isNotNull(), F.struct("start.event_date", "start.started_at")).otherwise(
+        F.struct("completion.event_date", "completion.started_at")
+    )
+    rows = found.agg(*firsts).where("start is not null or completion is not null").withColumn("either", either)
+    return rows.select(
+        "distinct_id", "conversationid", "either.event_date", "either.started_at",
+        F.col("completion").isNotNull().alias("completed"), "completion.duration_s", "completion.emotion_before",
+        "completion.emotion_after", "completion.paths", "arm.voice", "subscription.frequency",
+    )

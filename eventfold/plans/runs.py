@@ -9,7 +9,7 @@ per-destination writes are independent small jobs.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,14 @@ from eventfold import spec
 from eventfold.operators.checks import retention_days
 from eventfold.operators.typed import EventTables
 from eventfold.plans.features import backfill_features
-from eventfold.sinks.tables import export_daily_csv, write_day_csv
+from eventfold.sinks.tables import (
+    drop_partitions,
+    export_days,
+    publish_csv,
+    whole_days_since,
+    write_aside,
+    written_partitions,
+)
 
 DATE_ARG_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
 EXPORT_FILE_SUFFIX = "-daily_export.csv"
@@ -44,19 +51,22 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
 def _request_rows(resolved: DataFrame) -> list:
     """The launch log on the driver: one small row per request (a control table, not data)."""
     return resolved.select(
-        "run_id", "requested_at", "run_date", "_status", "export_dir", _utc_date(F.col("requested_at")).alias("_as_of"),
+        "run_id", F.unix_micros("requested_at").alias("at"), "run_date", "_status",
         retention_days(F.col("retention_days")).alias("_keep_days"),
     ).collect()
 
 
-def _retained_days(rows, ok_days: set[str]) -> set[str]:
-    """Export days still present after every request, in launch order, exported and applied retention."""
-    present: set[str] = set()
-    for r in sorted(rows, key=lambda r: (r["requested_at"], r["run_id"])):
-        if r["_status"] is None and r["run_date"] is not None and str(r["run_date"]) in ok_days:
-            present.add(str(r["run_date"]))
-            present = {d for d in present if (r["_as_of"] - date.fromisoformat(d)).days <= r["_keep_days"]}
-    return present
+def retained_exports(launches: list, earlier: dict[str, datetime]) -> dict[str, datetime]:
+    """The export days that remain after all launches, with the time each was last written.
+
+    ``launches`` holds (requested_at, exported day, days to keep) in order.  A launch writes its day and then removes what
+    was last written more than that many whole days before it; ``earlier`` holds what was there before.
+    """
+    written = dict(earlier)
+    for at, day, keep in launches:
+        written[day] = at
+        written = {d: w for d, w in written.items() if whole_days_since(w, at) <= keep}
+    return written
 
 
 def run_requested_days(
@@ -68,13 +78,17 @@ def run_requested_days(
 ) -> DataFrame:
     """Carry out each launch: one row per request with run_date, status (ok/empty/bad_*) and rows.
 
-    With ``export_path``, every ok day is exported as a dated CSV, each day once
-    however often it was requested, and days that a later launch's retention
-    expires are not kept.
+    With ``export_path``, every ok day is exported as a dated CSV, each day once however often it was requested.  The
+    launch's time counts as the time of writing.  Retention also covers exports that earlier sessions left there; days
+    that a later launch expires are not written at all.
     """
     return _run_requests(events, tables, vocabulary, requests, export_path).drop("export_dir")
 
 
+def _dates(days) -> F.Column:
+    return F.col("event_date").isin(*[date.fromisoformat(d) for d in days])
+
+
 def _run_requests(
     events: DataFrame,
     tables: EventTables,
@@ -85,42 +99,45 @@ def _run_requests(
     resolved = resolve_requests(requests)
     rows = _request_rows(resolved)
     wanted = sorted({str(r["run_date"]) for r in rows if r["_status"] is None and r["run_date"] is not None})
-    features = tables.where(F.col("event_date").isin(*[date.fromisoformat(d) for d in wanted]))
-    per_day = feature_counts(features, vocabulary, wanted)
-    present_days = events.where(F.col("event_date").isin(*[date.fromisoformat(d) for d in wanted])).select(
-        "event_date"
-    ).distinct().withColumn("_present", F.lit(True))
+    per_day = feature_counts(tables.where(_dates(wanted)), vocabulary, wanted)
+    found = events.where(_dates(wanted)).select("event_date").distinct().withColumn("_present", F.lit(True))
+    status = F.coalesce(F.col("_status"), F.when(F.col("_present"), F.lit("ok")).otherwise(F.lit("empty")))
     out = (
-        resolved.join(present_days, resolved.run_date == present_days.event_date, "left")
+        resolved.join(found, resolved.run_date == found.event_date, "left")
         .join(per_day, resolved.run_date == per_day.day, "left")
+        .select("run_id", "requested_at", "run_date", status.alias("status"), "n", "export_dir")
         .select(
-            "run_id",
-            "requested_at",
-            "run_date",
-            F.coalesce(
-                F.col("_status"), F.when(F.col("_present"), F.lit("ok")).otherwise(F.lit("empty"))
-            ).alias("status"),
-            F.col("n"),
-            "export_dir",
-        )
-        .select(
-            "run_id",
-            "requested_at",
-            "run_date",
-            "status",
-            F.when(F.col("status") == "ok", F.coalesce("n", F.lit(0))).cast("bigint").alias("rows"),
-            "export_dir",
+            "run_id", "requested_at", "run_date", "status",
+            F.when(F.col("status") == "ok", F.coalesce("n", F.lit(0))).cast("bigint").alias("rows"), "export_dir",
         )
     )
-    if export_path is not None and wanted:
-        ok_days = {str(r[0]) for r in present_days.select("event_date").collect()}
-        keep = sorted(_retained_days(rows, ok_days))
-        if keep:
-            daily = backfill_features(tables.where(F.col("event_date").isin(*[date.fromisoformat(d) for d in keep])), vocabulary, keep[0], keep[-1])
-            export_daily_csv(daily, export_path, keep[0], keep[-1])
+    if export_path is not None:
+        ok_days = {str(r[0]) for r in found.select("event_date").collect()} if wanted else set()
+        _export_launches(tables, vocabulary, rows, ok_days, export_path)
     return out
 
 
+def _export_launches(tables: EventTables, vocabulary: list[str], rows: list, ok_days: set[str], path: str) -> None:
+    """Leave the export folder as the launches, carried out one after the other, would leave it."""
+    spark = tables.projection.sparkSession
+    writes = written_partitions(spark, path).select("partition", F.unix_micros("written_at").alias("at")).collect()
+    earlier = {r["partition"].partition("=")[2]: _moment(r["at"]) for r in writes}
+    launches = [
+        (_moment(r["at"]), str(r["run_date"]), r["_keep_days"])
+        for r in sorted(rows, key=lambda r: (r["at"], r["run_id"]))
+        if r["_status"] is None and str(r["run_date"]) in ok_days
+    ]
+    kept = retained_exports(launches, earlier)
+    new = {d: at for d, at in kept.items() if earlier.get(d) != at}
+    if new:
+        export_days(backfill_features(tables.where(_dates(new)), vocabulary, min(new), max(new)), path, new)
+    drop_partitions(spark, path, {f"event_date={d}": "csv" for d in set(earlier) - set(kept)})
+
+
+def _moment(micros: int) -> datetime:
+    return datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
+
+
 def feature_counts(tables: EventTables, vocabulary: list[str], days: list[str]) -> DataFrame:
     """Feature rows per day for the given days (``day``, ``n``)."""
     if not days:
@@ -174,17 +191,14 @@ def publish_export(
     todo = published.select("destination", "run_date").distinct().collect()
     if todo:
         days = sorted({str(r["run_date"]) for r in todo})
-        daily = backfill_features(
-            tables.where(F.col("event_date").isin(*[date.fromisoformat(d) for d in days])), vocabulary, days[0], days[-1]
-        )
-        daily = daily.persist()
-        try:
-            def write(r) -> None:
-                one = daily.where(F.col("event_date") == F.lit(r["run_date"])).drop("event_date")
-                write_day_csv(one, local_target(r["destination"], write_root))
-
-            with ThreadPoolExecutor(PUBLISH_THREADS) as pool:
-                list(pool.map(write, todo))
-        finally:
-            daily.unpersist()
+        daily = backfill_features(tables.where(_dates(days)), vocabulary, days[0], days[-1])
+        # Computed once for all destinations, and kept in files rather than in the executors' memory.
+        computed = write_aside(daily)
+
+        def write(r) -> None:
+            one = computed.where(F.col("event_date") == F.lit(r["run_date"])).drop("event_date")
+            publish_csv(one, local_target(r["destination"], write_root))
+
+        with ThreadPoolExecutor(PUBLISH_THREADS) as pool:
+            list(pool.map(write, todo))
     return published

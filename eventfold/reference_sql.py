@@ -56,6 +56,41 @@ DEDUP_VIEW = """parsed_dedup AS (
 """
 
 
+def _first(event: str, columns: str) -> str:
+    """The first event of a name in each conversation, by time, file and line."""
+    return f"""(SELECT distinct_id, conversationid, {columns}
+        FROM (SELECT *, json_extract_string(props, '$."Conversation ID"') AS conversationid FROM parsed)
+        WHERE event = '{event}'
+        QUALIFY row_number() OVER (PARTITION BY distinct_id, conversationid ORDER BY time, export_file, line_no) = 1)"""
+
+
+def _whole(key: str) -> str:
+    """A property as an integer if it is written as one, with or without a zero fraction."""
+    path = f"""'$."{key}"'"""
+    return f"""CASE WHEN json_type(props, {path}) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+        AND regexp_full_match(CAST(json_extract(props, {path}) AS VARCHAR), '-?[0-9]+(\\.0+)?')
+        THEN CAST(CAST(json_extract(props, {path}) AS DOUBLE) AS BIGINT) END"""
+
+
+_STARTED = """event_date, json_extract_string(props, '$."Conversation Started at"') AS started"""
+CONVERSATION_OUTCOMES = f"""
+SELECT distinct_id, conversationid, coalesce(s.event_date, c.event_date) AS event_date,
+    CASE WHEN regexp_full_match(CASE WHEN s.event_date IS NULL THEN c.started ELSE s.started END,
+                                '[0-9]{{4}}(-[0-9]{{1,2}}){{2}}T[0-9]{{1,2}}(:[0-9]{{1,2}}){{2}}')
+         THEN TRY_CAST(CASE WHEN s.event_date IS NULL THEN c.started ELSE s.started END AS TIMESTAMP) END AS started_at,
+    c.event_date IS NOT NULL AS completed, c.duration_s, c.emotion_before, c.emotion_after, c.paths, a.voice, b.frequency
+FROM {_first("Conversation Started", _STARTED)} s
+FULL JOIN {_first("Conversation Completed", f"""{_STARTED}, {_whole("Duration (s)")} AS duration_s,
+        {_whole("Emotion Before Scaled")} AS emotion_before, {_whole("Emotion After Scaled")} AS emotion_after,
+        CASE WHEN json_type(props, '$."Paths Completed"') = 'ARRAY'
+             THEN json_extract_string(props, '$."Paths Completed"[*]') END AS paths""")} c USING (distinct_id, conversationid)
+LEFT JOIN {_first("A/B - Onboard - Voice", """json_extract_string(props, '$."Value"') AS voice""")} a
+    USING (distinct_id, conversationid)
+LEFT JOIN {_first("Subscription Confirmed", """json_extract_string(props, '$."Frequency"') AS frequency""")} b
+    USING (distinct_id, conversationid)
+WHERE distinct_id IS NOT NULL AND conversationid IS NOT NULL"""
+
+
 @cache
 def event_views(deduplicated: bool = False) -> str:
     """The event views; ``deduplicated`` types the events after collapsing resends by insert id."""
@@ -198,6 +233,7 @@ def queries() -> dict[str, str]:
                    json_extract_string(props, '$."Last Unit"') AS lastunitconcom
             FROM parsed WHERE event = 'Conversation Completed'"""
         ),
+        "conversation_outcomes": with_views(CONVERSATION_OUTCOMES),
         "flatten_properties_dynamic": with_views(
             f"""PIVOT (
                 SELECT export_file, line_no, event_date, event AS eventconcom, e.key AS property, e.value,

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from eventfold import jobs, reference_sql
+from eventfold.session import scratch_path
 
 CHECKED = sorted(reference_sql.queries())
 
@@ -48,7 +49,9 @@ def duck(data_root):
 @pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", CHECKED)
 def test_job_matches_statement(spark, duck, data_root, data_set, name):
-    got = getattr(jobs, name)(spark, f"{data_root}/{data_set}")
+    # Published files go below the scratch folder: the launch log names destinations outside of it.
+    options = {"write_root": scratch_path(spark, "published")} if name == "publish_export" else {}
+    got = getattr(jobs, name)(spark, f"{data_root}/{data_set}", **options)
     cols = got.columns
     ours = sorted((tuple(_norm(r[c]) for c in cols) for r in got.collect()), key=_key)
     cur = duck[data_set].execute(reference_sql.queries()[name])

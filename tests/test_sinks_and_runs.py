@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -12,9 +13,19 @@ import pytest
 
 from eventfold import spec
 from eventfold.operators.checks import select_required
-from eventfold.plans.runs import local_target, resolve_requests
+from eventfold.plans.runs import local_target, resolve_requests, retained_exports
 from eventfold.session import scratch_path, shared_dir
-from eventfold.sinks.tables import drop_partitions, export_daily_csv, read_daily_csv, write_day_csv
+from eventfold.sinks.tables import (
+    expire_written,
+    export_daily_csv,
+    export_days,
+    publish_csv,
+    read_daily_csv,
+    read_staged,
+    stage_raw_events,
+    written_partitions,
+)
+from eventfold.sources.export_lines import PARSED_DDL
 from eventfold.sources.vocabulary import template_vocabulary
 
 VOCAB = ["path_goals", "path_n"]
@@ -44,8 +55,6 @@ def test_csv_round_trip_and_day_replacement(spark):
     export_daily_csv(_features(spark, []), path, "2025-03-11", "2025-03-11")
     back = read_daily_csv(spark, path, spec.feature_ddl(VOCAB))
     assert [r["event_date"] for r in back.collect()] == [dt.date(2025, 3, 10)]
-    assert drop_partitions(spark, path, ["2025-03-10"]) == ["2025-03-10"]
-    assert read_daily_csv(spark, path, spec.feature_ddl(VOCAB)).count() == 0
 
 
 def test_csv_keeps_odd_text(spark):
@@ -105,8 +114,51 @@ def test_retention_floor(spark):
 
 def test_published_day_is_one_file_read_in_parallel(spark):
     task = F.udf(lambda _: TaskContext.get().partitionId(), "int").asNondeterministic()
-    target = scratch_path(spark, "published-day")
-    write_day_csv(spark.range(0, 40, 1, 4).withColumn("task", task("id")), target)
+    target = f"{scratch_path(spark, 'published')}/2025-03-10-daily_export.csv"
+    publish_csv(spark.range(3), target)
+    publish_csv(spark.range(0, 40, 1, 4).withColumn("task", task("id")), target)
+    folder = Path(target.removeprefix("file:")).parent
+    assert (folder / "2025-03-10-daily_export.csv").read_text().startswith("id,task\n")
+    assert [p.name for p in folder.iterdir() if not p.name.startswith(".")] == ["2025-03-10-daily_export.csv"]
     back = spark.read.option("header", True).csv(target)
-    assert back.count() == 40 and len(back.inputFiles()) == 1
+    assert back.count() == 40
     assert back.select("task").distinct().count() == 4
+
+
+def test_retention_follows_the_time_of_writing(spark):
+    path = scratch_path(spark, "retention")
+    rest = (None,) * len(spec.feature_columns(VOCAB))
+    rows = [(dt.date(2025, 3, d), *rest) for d in (1, 2)]
+    at = dt.datetime(2025, 3, 10, 6, tzinfo=dt.timezone.utc)
+    export_days(_features(spark, rows), path, {"2025-03-01": at, "2025-03-02": at})
+    # The first day is written again later, so only the second one is old by then.
+    later = at + dt.timedelta(days=4)
+    export_days(_features(spark, rows[:1]), path, {"2025-03-01": later})
+    assert expire_written(spark, path, at + dt.timedelta(days=5, hours=23), 5) == []
+    assert expire_written(spark, path, at + dt.timedelta(days=6), 5) == ["event_date=2025-03-02"]
+    assert [r["partition"] for r in written_partitions(spark, path).collect()] == ["event_date=2025-03-01"]
+    assert [r["event_date"] for r in read_daily_csv(spark, path, spec.feature_ddl(VOCAB)).collect()] == [dt.date(2025, 3, 1)]
+
+
+def test_launches_expire_what_was_written_too_long_before():
+    def day(n, hour=6):
+        return dt.datetime(2025, 3, n, hour, tzinfo=dt.timezone.utc)
+
+    launches = [(day(2), "2025-03-01", 5), (day(7), "2025-01-15", 5), (day(8), "2025-03-07", 5)]
+    # The old day was written anew on the 7th; the first export is six days old on the 8th.
+    assert retained_exports(launches, {}) == {"2025-01-15": day(7), "2025-03-07": day(8)}
+    assert retained_exports(launches[:2], {"2025-02-20": day(1, 7)}) == {
+        "2025-02-20": day(1, 7), "2025-03-01": day(2), "2025-01-15": day(7)}
+    assert retained_exports([], {"2025-02-20": day(1)}) == {"2025-02-20": day(1)}
+
+
+def test_staging_keeps_run_ids_and_clears_empty_reruns(spark):
+    path = scratch_path(spark, "staging")
+    none = spark.createDataFrame([], PARSED_DDL)
+    assert stage_raw_events(none, path, "007", "2025-03-10").count() == 0
+    row = ("f", 1, dt.datetime(2025, 3, 11), "A", dt.date(2025, 3, 10), 1741626000, "u", {"time": "1741626000"})
+    some = spark.createDataFrame([row], PARSED_DDL)
+    assert [r["run_id"] for r in stage_raw_events(some, path, "007", "2025-03-10").collect()] == ["007"]
+    assert stage_raw_events(some, path, "7", "2025-03-10").count() == 1
+    assert stage_raw_events(none, path, "007", "2025-03-10").count() == 0
+    assert [r["run_id"] for r in read_staged(spark, path).collect()] == ["7"]
