@@ -8,8 +8,11 @@ share:
   one more than it may differ in from a partner, so at least one listed part is equal. An inverted list per part and
   content holds the sets that have it.
 
-A cost per key sets the boundary: enumeration stays cheap up to about twenty elements and explodes beyond. Documents
-that share keys, directly or through others, form a loose group. Each loose group is then searched exactly: a set scans
+A cost per key sets the boundary: enumeration stays cheap up to about twenty elements and explodes beyond. A passage that
+many texts hold can fill a part of its own, so sharing a key is a weak sign. Sets that do are set against inverted lists
+of their single shingles: a set with too many shingles of its own has no partner, and the others are listed by their
+rarest shingles only, as many as a partner may lack and one more. Documents that share such a shingle, directly or
+through others, form a group. Each group is then searched exactly: a set scans
 the inverted lists of its shingles, counts its overlaps with all sets not yet reached, and follows the links. So no list
 of pairs is written, tight groups cost one scan for each text, and texts are read again only for documents in a group.
 Equal sets are merged beforehand, and a large group is searched as pairs of bounded blocks.
@@ -24,6 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from eventfold.llm.components import smallest_reachable
@@ -183,6 +187,32 @@ def _set_summaries(documents: DataFrame, width: int, percent: int) -> DataFrame:
     return rows.mapInArrow(summarise, "doc_id long, n_shingles long, p1 long, p2 long, keys array<long>")
 
 
+def _rarest_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(doc_id, shingle): the inverted lists in which two linked documents of `texts` are sure to meet.
+
+    Order all shingles by the number of texts that hold them. A set of n shares at least `percent` % of its shingles with
+    a partner, so its first ones, one more than it may have alone, include one of the partner's first ones. Those that
+    only one text holds come first and need no list.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in text_steps(batches, rows=ROWS):
+            hashes, ends = shingle_sets(step.column("text"), width)
+            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), _signed(hashes))
+            yield pa.RecordBatch.from_arrays([step.column("doc_id"), lists], ["doc_id", "shingles"])
+
+    sets = texts.mapInArrow(list_shingles, "doc_id long, shingles array<long>")
+    rows = staged(sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "set-shingles")
+    known = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    shared = rows.join(known, "shingle")
+    of_set = W.partitionBy("doc_id", "n")
+    alone = F.col("n") - F.count(F.lit(1)).over(of_set)
+    may_lack = F.col("n") - F.ceil(F.col("n") * percent / 100)
+    ranked = shared.select("doc_id", "shingle", (may_lack + 1 - alone).alias("lists"),
+                           F.row_number().over(of_set.orderBy("texts", "shingle")).alias("rank"))
+    return ranked.where("rank <= lists").select("doc_id", "shingle")
+
+
 def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect the sets' components: each set is reached at most once, by scanning inverted lists."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
@@ -251,7 +281,11 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     firsts = classes.select(F.col("first_id").alias("doc_id"), *same)
     listed = summaries.join(firsts, ["doc_id", *same], "left_semi").select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     shared = listed.groupBy("key").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).where("lead < last")
-    loose = smallest_reachable(listed.join(shared.drop("last"), "key").select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
+    candidates = staged(listed.join(shared.select("key"), "key", "left_semi").select("doc_id").distinct(), "candidates")
+    texts = documents.selectExpr("cast(doc_id as long) doc_id", "text")
+    met = staged(_rarest_shingles(listed_rows(texts, "doc_id", candidates), width, percent), "rarest-shingles")
+    leads = met.groupBy("shingle").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).where("lead < last")
+    loose = smallest_reachable(met.join(leads.drop("last"), "shingle").select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
 
     sized = staged(loose.join(firsts, loose.node == firsts.doc_id).select("doc_id", "component", *same), "loose-groups")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
@@ -260,9 +294,7 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: (i != own) | (F.col("blocks") == 1))
     spread = sized.join(blocks, "component").withColumn("other", F.explode(others))
     spread = spread.select(F.col("doc_id").alias("_id"), F.xxhash64("component", F.least(own, "other"), F.greatest(own, "other")).alias("part"))
-    texts = documents.selectExpr("cast(doc_id as long) doc_id", "text")
-    texts = listed_rows(texts, "doc_id", spread.select("_id"))
-    chosen = texts.join(spread, F.col("doc_id") == F.col("_id")).select("part", "doc_id", "text")
+    chosen = listed_rows(texts, "doc_id", spread.select("_id")).join(spread, F.col("doc_id") == F.col("_id")).select("part", "doc_id", "text")
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = _exact_links(chosen.repartition(tasks, "part").sortWithinPartitions("part"), width, percent)
     found = smallest_reachable(links)
