@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventfold.llm.texts import read_documents
 from eventfold.session import scratch_path
+from eventfold.sinks.tables import existing
 
 
 def text_digest(text: Column) -> Column:
@@ -24,16 +25,28 @@ def text_digest(text: Column) -> Column:
 class DigestIndex:
     """One row per distinct text seen so far: digest, keep_id (the row that stays) and copies in its first batch.
 
-    `path` is the folder of the table on shared storage; `table` its catalog name. A later session opens the same
-    index by giving both again. An index must be written by one job at a time.
+    `path` is the folder of the table on shared storage; `table` its catalog name. A later session opens the same index by
+    its path, with or without the catalog entry: the number of buckets stands in the folder, and the files stay as they
+    are. An index must be written by one job at a time.
     """
 
     def __init__(self, spark: SparkSession, table: str, path: str, buckets: int | None = None):
         self.spark, self.table, self.path = spark, table, path
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        if not spark.catalog.tableExists(table):
-            empty = spark.createDataFrame([], "digest binary, keep_id long, copies long")
-            self._write(empty)
+        layout = f"{path.rstrip('/')}/_buckets"  # readers of the table skip this folder
+        if existing(spark, layout):
+            self.buckets = spark.read.schema("buckets int").parquet(*existing(spark, f"{layout}/*.parquet")).first()[0]
+        else:
+            self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            spark.createDataFrame([(self.buckets,)], "buckets int").write.parquet(layout)
+        # An external table: creating or dropping it leaves the files alone.
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT, copies BIGINT) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+        )
+
+    def close(self) -> None:
+        """Take the index off the catalog; its files stay, and its path opens it again."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
     def _write(self, rows: DataFrame) -> None:
         writer = rows.write.format("parquet").mode("append").option("path", self.path)
@@ -63,6 +76,7 @@ def _indexed(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     digests = documents.select("doc_id", text_digest(F.col("text")).alias("digest"))
     index = DigestIndex(spark, f"text_digests_{uuid.uuid4().hex[:12]}", scratch_path(spark, "text-digests"))
     index.add(digests)
+    index.close()
     return digests, index.rows()
 
 
