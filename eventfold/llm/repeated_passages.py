@@ -38,7 +38,7 @@ BLOCK = 16  # bytes per symbol of the suffix sort
 RUN = (LENGTH - BLOCK + 1) // BLOCK  # whole blocks in any string of LENGTH bytes
 SORTED_AT_ONCE = 4_000
 STEP = 1 << 20  # bytes of text at once: hashing takes about a hundred times as much memory
-MOST_SURROUNDINGS = 30_000
+MOST_SURROUNDINGS = 10_000  # of one anchor in one suffix sort: about 100 MB
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -71,6 +71,21 @@ class RollingHash:
         return mixed((self.sums[length:] - self.sums[:n]) * self.down[:n])
 
 
+class RowHashes:
+    """Hashes of stretches within the rows of a byte table. Sums start anew in each row, so they need short powers only."""
+
+    def __init__(self, table: np.ndarray, at_once: int = 2048):
+        width = table.shape[1]
+        up, self.down = _powers(BASE, width), _powers(pow(BASE, -1, 2**64), width + 1)
+        self.sums = np.zeros((len(table), width + 1), np.uint64)
+        for a in range(0, len(table), at_once):  # the factors take several times as much memory as the sums
+            rows = mixed(table[a : a + at_once].astype(np.uint64)) * up
+            np.cumsum(rows, axis=1, out=self.sums[a : a + at_once, 1:])
+
+    def of(self, rows: np.ndarray, start: int, length: int) -> np.ndarray:
+        return mixed((self.sums[rows, start + length] - self.sums[rows, start]) * self.down[start])
+
+
 def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts in a row, and the texts' offsets in them."""
     texts = pc.fill_null(texts, "")
@@ -134,7 +149,7 @@ def repeats_around(groups: np.ndarray, low: np.ndarray, bodies: pa.Array) -> tup
     same = runs[full[1:]] == runs[full[:-1]]
     repeated = np.zeros(len(symbols), bool)
     repeated[full[1:][same]] = repeated[full[:-1][same]] = True
-    table_hashes = RollingHash(table.ravel())
+    row_hashes = RowHashes(table)
     first, last = np.full(k, WIDTH), np.full(k, -1)
     for block, column in enumerate(repeated.reshape(k, -1).T):
         # A string that begins up to BLOCK - 1 bytes before a block holds RUN whole blocks from there on. Equal strings
@@ -142,8 +157,7 @@ def repeats_around(groups: np.ndarray, low: np.ndarray, bodies: pa.Array) -> tup
         found = np.flatnonzero(column)
         for x in range(max(block * BLOCK - BLOCK + 1, 0), min(block * BLOCK, SIDE) + 1):
             i = found[(x >= SIDE + low[found]) & (x + LENGTH <= SIDE + low[found] + size[found])]
-            at = i * WIDTH + x
-            strings = mixed(groups[i].view(np.uint64)) + table_hashes.of(at, at + LENGTH)
+            strings = mixed(groups[i].view(np.uint64)) + row_hashes.of(i, x, LENGTH)
             _, which, n = np.unique(strings, return_inverse=True, return_counts=True)
             twice = i[n[which] > 1]
             first[twice] = np.minimum(first[twice], x)
