@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from eventfold.llm.components import smallest_reachable
 from eventfold.llm.row_filter import listed_rows
-from eventfold.llm.texts import read_documents, staged
+from eventfold.llm.texts import free_shuffles, read_documents, staged
 from eventfold.llm.words import coded_words, lay_out, text_steps
 
 HASH_BITS = 52
@@ -203,8 +203,10 @@ def _rarest_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
     sets = texts.mapInArrow(list_shingles, "doc_id long, shingles array<long>")
     rows = staged(sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "set-shingles")
-    known = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    shared = rows.join(known, "shingle")
+    known = staged(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "shared-shingles")
+    free_shuffles(texts.sparkSession)
+    # Most shingles belong to one text; they are dropped before the join shuffles anything.
+    shared = listed_rows(rows, "shingle", known.select("shingle")).join(known, "shingle")
     of_set = W.partitionBy("doc_id", "n")
     alone = F.col("n") - F.count(F.lit(1)).over(of_set)
     may_lack = F.col("n") - F.ceil(F.col("n") * percent / 100)
@@ -275,6 +277,8 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     Two documents link when their shingle sets have a Jaccard similarity of at least `percent` / 100. Texts without a
     word, null ones included, link with nothing. Rows that repeat a doc_id are one document with several texts.
     """
+    spark = documents.sparkSession
+    free_shuffles(spark)
     summaries = staged(_set_summaries(documents, width, percent), "set-summaries")
     same = ["n_shingles", "p1", "p2"]
     classes = staged(summaries.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "equal-sets")
@@ -282,8 +286,10 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     listed = summaries.join(firsts, ["doc_id", *same], "left_semi").select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     shared = listed.groupBy("key").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).where("lead < last")
     candidates = staged(listed.join(shared.select("key"), "key", "left_semi").select("doc_id").distinct(), "candidates")
+    free_shuffles(spark)
     texts = documents.selectExpr("cast(doc_id as long) doc_id", "text")
     met = staged(_rarest_shingles(listed_rows(texts, "doc_id", candidates), width, percent), "rarest-shingles")
+    free_shuffles(spark)
     leads = met.groupBy("shingle").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).where("lead < last")
     loose = smallest_reachable(met.join(leads.drop("last"), "shingle").select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
 
@@ -295,7 +301,7 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     spread = sized.join(blocks, "component").withColumn("other", F.explode(others))
     spread = spread.select(F.col("doc_id").alias("_id"), F.xxhash64("component", F.least(own, "other"), F.greatest(own, "other")).alias("part"))
     chosen = listed_rows(texts, "doc_id", spread.select("_id")).join(spread, F.col("doc_id") == F.col("_id")).select("part", "doc_id", "text")
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = _exact_links(chosen.repartition(tasks, "part").sortWithinPartitions("part"), width, percent)
     found = smallest_reachable(links)
 
