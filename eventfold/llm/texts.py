@@ -34,12 +34,3 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def free_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of finished steps now.
-
-    It deletes them once the driver's garbage collector has met their plans, which may take half an hour. A job of many
-    large steps would fill the disks by then.
-    """
-    spark.sparkContext._jvm.System.gc()
