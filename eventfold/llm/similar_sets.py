@@ -5,7 +5,7 @@ share:
 
 - Light sets enumerate their subsets of fixed sizes: the set itself and those with one element left out.
 - Heavy sets are cut by hash into more parts than two linked sets can differ in. Each set lists its first filled parts,
-  one more than it may differ in from a partner, so at least one listed part is equal. An inverted list per part and
+  six more than it may differ in from a partner, so at least six listed parts are equal. An inverted list per part and
   content holds the sets that have it.
 
 A cost per key sets the boundary: enumeration stays cheap up to about twenty elements and explodes beyond. A passage that
@@ -38,7 +38,9 @@ from eventfold.llm.words import coded_words, lay_out, text_steps
 HASH_BITS = 52
 ROWS = 1 << (64 - HASH_BITS)
 BLOCK_SHINGLES = 2_000_000
-SPARE_PARTS = 2
+# Equal parts that two linked heavy sets list at least. A passage in many texts rarely fills that many.
+EQUAL_PARTS = 6
+SPARE_PARTS = EQUAL_PARTS + 1
 SCHEMES = 4
 
 
@@ -123,15 +125,15 @@ class Keys:
         return np.concatenate([r for r, _ in out]), np.concatenate([k for _, k in out])
 
     def _part_keys(self, prints, rows, n, classes, which):
-        """A key for each of a set's first filled parts, one more than the elements in which a partner may differ.
+        """A key for each of a set's first filled parts, EQUAL_PARTS more than the elements in which a partner may differ.
 
-        Of two linked sets, take the one whose listed parts end first: a difference spoils at most one part, so one of
-        its listed parts is equal in the other, which lists it too. A set with too few filled parts is cut anew by
+        Of two linked sets, take the one whose listed parts end first: a difference spoils at most one part, so EQUAL_PARTS
+        of its listed parts are equal in the other, which lists them too. A set with too few filled parts is cut anew by
         further schemes. If the last one leaves too few as well, all its parts are listed, empty ones included.
         """
         most = np.ceil(1.5 ** (classes + 1)).astype(np.int64)
         parts = self._parts(most)
-        needed = self._differ(n + np.minimum(100 * n // self.percent, most)) + 1
+        needed = self._differ(n + np.minimum(100 * n // self.percent, most)) + EQUAL_PARTS
         out = []
         for scheme in range(SCHEMES):
             chosen = np.flatnonzero(which)
@@ -202,7 +204,8 @@ def _rarest_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([step.column("doc_id"), lists], ["doc_id", "shingles"])
 
     sets = texts.mapInArrow(list_shingles, "doc_id long, shingles array<long>")
-    rows = staged(sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "set-shingles")
+    # Read twice rather than written: the lists take about as much room as the texts.
+    rows = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     known = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     shared = rows.join(known, "shingle")
     of_set = W.partitionBy("doc_id", "n")
@@ -281,7 +284,10 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     firsts = classes.select(F.col("first_id").alias("doc_id"), *same)
     listed = summaries.join(firsts, ["doc_id", *same], "left_semi").select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     shared = listed.groupBy("key").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).where("lead < last")
-    candidates = staged(listed.join(shared.select("key"), "key", "left_semi").select("doc_id").distinct(), "candidates")
+    # Light sets share a subset with a partner, heavy ones several parts.
+    enough = F.when(F.col("n_shingles") <= Keys(percent).light, 1).otherwise(EQUAL_PARTS)
+    hits = listed.join(shared.select("key"), "key", "left_semi").groupBy("doc_id", "n_shingles").agg(F.count(F.lit(1)).alias("hits"))
+    candidates = staged(hits.where(F.col("hits") >= enough).select("doc_id"), "candidates")
     texts = documents.selectExpr("cast(doc_id as long) doc_id", "text")
     met = staged(_rarest_shingles(listed_rows(texts, "doc_id", candidates), width, percent), "rarest-shingles")
     leads = met.groupBy("shingle").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).where("lead < last")

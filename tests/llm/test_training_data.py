@@ -152,7 +152,10 @@ def test_linked_sets_share_a_key(percent):
             if not common or 100 * common < percent * (len(a) + len(b) - common):
                 continue
             row, key = keys.of_sets(np.concatenate([np.sort(a), np.sort(b)]), np.array([0, len(a), len(a) + len(b)]))
-            assert set(key[row == 0]) & set(key[row == 1]), (size, lost)
+            shared = set(key[row == 0]) & set(key[row == 1])
+            assert shared, (size, lost)
+            if max(len(a), len(b)) > keys.light:
+                assert len(shared) >= similar_sets.EQUAL_PARTS, (size, lost)
 
 
 def test_components_of_a_long_path(spark):
