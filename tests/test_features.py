@@ -11,10 +11,7 @@ from eventfold.operators.typed import EventTables
 from eventfold.plans.features import backfill_features, daily_features, history_features
 from eventfold.sources.export_lines import one_landing_per_line, parse_lines
 
-VOCAB = sorted(
-    ["path_acceptance", "path_goals", "path_journaling", "path_mood_after", "path_mood_tracking", "path_n",
-     "path_thinking_traps", "path_thought_category", "path_thoughts"]
-)
+VOCAB = ["path_breath_pacing", "path_gratitude_notes", "path_mood_check", "path_n", "path_sleep_prep"]
 DAY = "2025-03-12"
 FS, CS, CC, AB, SC = (
     "Company First Start", "Conversation Started", "Conversation Completed", "A/B - Onboard - Voice",
@@ -53,12 +50,12 @@ SAMPLE = [
     (CS, "ana", "a1", 0, "2025-03-12T07:05:00", None),
     (AB, "ana", "a1", 0, "2025-03-12T07:05:10", {"Value": "No Voice"}),
     (CS, "ana", "a2", 1, "2025-03-12T11:10:00", None),
-    (CC, "ana", "a2", 1, "2025-03-12T11:20:00", {"Paths Completed": ["Goals", "Acceptance"]}),
+    (CC, "ana", "a2", 1, "2025-03-12T11:20:00", {"Paths Completed": ["Breath Pacing", "Sleep Prep"]}),
     (SC, "ana", "a2", 1, "2025-03-12T11:30:00", {"Frequency": "yearly"}),
     (FS, "ben", None, None, "2025-03-12T20:00:00", None),
     (CS, "ben", "b1", 0, "2025-03-12T21:30:00", None),
     (CS, "ben", "b1", 0, "2025-03-12T21:30:00", None),
-    (CC, "ben", "b1", 0, "2025-03-12T21:40:00", {"Paths Completed": ["Journaling", None]}),
+    (CC, "ben", "b1", 0, "2025-03-12T21:40:00", {"Paths Completed": ["Gratitude Notes", None]}),
     (FS, "cy", None, None, "2025-03-12T22:00:00", None),
 ]
 
@@ -74,7 +71,7 @@ def test_sample_day(spark):
     by_conv = {r["conversationid"]: r for r in rows}
     numbers = {c: (r["hours_since_start"], r["num_convo"], r["hours_since_last"]) for c, r in by_conv.items()}
     assert numbers == {"a1": (0, 2, 0), "a2": (4, 2, 4), "b1": (1, 1, 0)}
-    assert {c: hot(r) for c, r in by_conv.items()} == {"a1": {"n"}, "a2": {"acceptance", "goals"}, "b1": {"n"}}
+    assert {c: hot(r) for c, r in by_conv.items()} == {"a1": {"n"}, "a2": {"sleep_prep", "breath_pacing"}, "b1": {"n"}}
     assert [by_conv[c]["valueabonbvoi"] for c in ("a1", "a2", "b1")] == ["2", None, None]
     assert [by_conv[c]["frequencysubcon"] for c in ("a1", "a2", "b1")] == [None, "yearly", None]
     assert by_conv["a2"]["conversationstartedatconsta"] == dt.datetime(2025, 3, 12, 11, 10)
@@ -82,17 +79,17 @@ def test_sample_day(spark):
 
 def test_extended_day_adds_unlisted_labels(spark):
     events = SAMPLE + [
-        (CC, "ana", "a1", 0, "2025-03-12T07:30:00", {"Paths Completed": ["Body Scan", "mood tracking", "Mood Tracking"]})
+        (CC, "ana", "a1", 0, "2025-03-12T07:30:00", {"Paths Completed": ["Body Scan", "mood check", "Mood Check"]})
     ]
     tables = build(spark, events)
     plain = daily_features(tables, VOCAB, DAY)
     wide = daily_features(tables, VOCAB, DAY, extend=True)
-    # 'mood tracking' names the template's own column; only 'Body Scan' is new.
+    # 'mood check' names the template's own column; only 'Body Scan' is new.
     assert [c for c in wide.columns if c not in plain.columns] == ["path_body_scan"]
     paths = [c for c in wide.columns if c.startswith("path_")]
     assert paths == sorted(paths)
     rows = {r["conversationid"]: r for r in wide.collect()}
-    assert rows["a1"]["path_body_scan"] == 1 and rows["a1"]["path_mood_tracking"] == 1
+    assert rows["a1"]["path_body_scan"] == 1 and rows["a1"]["path_mood_check"] == 1
     assert all(r["path_body_scan"] == 0 for c, r in rows.items() if c != "a1")
     same = sorted(repr(tuple(r)) for r in wide.select(*plain.columns).collect())
     assert same == sorted(repr(tuple(r)) for r in plain.collect())
@@ -117,7 +114,7 @@ def test_null_keys_match_and_repeats_multiply(spark):
     events = [
         (FS, "u1", None, None, "2025-03-12T09:00:00", None),
         (CS, "u1", None, None, "2025-03-12T10:00:00", None),
-        (CC, "u1", None, None, "2025-03-12T10:05:00", {"Paths Completed": ["Goals"]}),
+        (CC, "u1", None, None, "2025-03-12T10:05:00", {"Paths Completed": ["Breath Pacing"]}),
         (FS, "u2", None, None, "2025-03-12T09:00:00", None),
         (CS, "u2", "x", 0, "2025-03-12T10:00:00", None),
         (CS, "u2", "x", 0, "2025-03-12T10:00:00", None),
@@ -125,7 +122,7 @@ def test_null_keys_match_and_repeats_multiply(spark):
     rows = daily_features(build(spark, events), VOCAB, DAY).collect()
     u1 = [r for r in rows if r["distinct_id"] == "u1"]
     u2 = [r for r in rows if r["distinct_id"] == "u2"]
-    assert len(u1) == 1 and hot(u1[0]) == {"goals"} and u1[0]["num_convo"] == 0
+    assert len(u1) == 1 and hot(u1[0]) == {"breath_pacing"} and u1[0]["num_convo"] == 0
     assert len(u2) == 4 and all(r["num_convo"] == 1 for r in u2)
 
 
