@@ -13,6 +13,8 @@ job even though the join plan reads the typed tables several times.
 
 from __future__ import annotations
 
+import datetime as dt
+import secrets
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from eventfold import spec
 from eventfold.operators import catalog, checks, dedup, labels, temporal
 from eventfold.operators.typed import EventTables
-from eventfold.plans import features, reconcile, reports, runs, snapshots
+from eventfold.plans import engagement, experiment, features, forecast, reconcile, reports, runs, sharing, snapshots
 from eventfold.session import scratch_path
 from eventfold.sinks import tables as sinks
 from eventfold.sources import export_lines as src
@@ -569,3 +571,36 @@ def feature_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     days = log.staged.projection.where(span).select("event_date").distinct()
     daily = features.backfill_features(log.staged, log.vocabulary, spec.SPAN_FIRST_DAY, spec.SPAN_LAST_DAY)
     return reports.feature_day_profile(daily, days)
+
+
+# Experiments and forecasts --------------------------------------------------------------------
+
+
+def voice_experiment_readout(spark: SparkSession, data_dir: str, last_day: str = spec.SPAN_LAST_DAY) -> DataFrame:
+    """Per outcome, each voice arm's share of users who reach it within a week, and the difference with its interval."""
+    return experiment.voice_experiment_readout(_log(spark, data_dir).events, last_day)
+
+
+def engagement_training_set(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
+    """What was known of each user on each snapshot day, beside their conversations of the two weeks after."""
+    log = _log(spark, data_dir)
+    dates = [dt.date.fromisoformat(str(d)) for d in days] if days is not None else engagement.weekly_days()
+    return engagement.engagement_rows(log.lines, log.vocabulary, dates)
+
+
+def forecast_conversations(spark: SparkSession, data_dir: str, day: dt.date | str = engagement.LAST_SNAPSHOT) -> DataFrame:
+    """Each known user's forecast and actual number of conversations in the two weeks from a day on."""
+    log = _log(spark, data_dir)
+    return forecast.forecast_conversations(log.lines, log.vocabulary, dt.date.fromisoformat(str(day)))
+
+
+def pseudonymized_events(spark: SparkSession, data_dir: str, secret: str | None = None, path: str | None = None) -> DataFrame:
+    """Write a copy of the parsed events with pseudonyms for all ids; returns that table.
+
+    Copies made with the same secret can be joined.  Without one, a random secret is used once and forgotten, so that nobody
+    can link this copy's pseudonyms to known ids or to another copy.
+    """
+    target = path or scratch_path(spark, "pseudonymized-events")
+    shared = sharing.pseudonymized_events(_log(spark, data_dir).events, secret or secrets.token_hex(32))
+    shared.write.mode("overwrite").parquet(target)
+    return spark.read.schema(sharing.SHARED_DDL).parquet(target)

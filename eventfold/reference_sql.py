@@ -90,6 +90,27 @@ LEFT JOIN {_first("Subscription Confirmed", """json_extract_string(props, '$."Fr
     USING (distinct_id, conversationid)
 WHERE distinct_id IS NOT NULL AND conversationid IS NOT NULL"""
 
+VOICE_EXPERIMENT_READOUT = """, arms AS (
+    SELECT distinct_id, min(json_extract_string(props, '$."Value"')) AS arm, min(time) AS assigned
+    FROM parsed
+    WHERE event = 'A/B - Onboard - Voice' AND distinct_id IS NOT NULL
+        AND json_extract_string(props, '$."Value"') IN ('With Voice', 'No Voice')
+    GROUP BY distinct_id
+    HAVING count(DISTINCT json_extract_string(props, '$."Value"')) = 1 AND floor(min(time) / 86400) <= DATE '2025-04-23' - DATE '1970-01-01'),
+reached AS (
+    SELECT outcome, arm, EXISTS (FROM parsed p WHERE p.event = o.event AND p.distinct_id = arms.distinct_id
+                                 AND p.time >= assigned AND p.time < assigned + 604800) AS hit
+    FROM arms, (VALUES ('completed', 'Conversation Completed'), ('subscribed', 'Subscription Confirmed')) o(outcome, event)),
+rates AS (
+    SELECT outcome, count(*) FILTER (arm = 'With Voice') AS voice_users, count(*) FILTER (arm = 'No Voice') AS no_voice_users,
+        avg(CAST(hit AS INT)) FILTER (arm = 'With Voice') AS voice_rate, avg(CAST(hit AS INT)) FILTER (arm = 'No Voice') AS no_voice_rate
+    FROM reached GROUP BY outcome),
+margins AS (
+    SELECT *, voice_rate - no_voice_rate AS difference,
+        1.96 * sqrt(voice_rate * (1 - voice_rate) / voice_users + no_voice_rate * (1 - no_voice_rate) / no_voice_users) AS margin
+    FROM rates)
+SELECT * EXCLUDE (margin), difference - margin AS low, difference + margin AS high FROM margins"""
+
 
 @cache
 def event_views(deduplicated: bool = False) -> str:
@@ -233,6 +254,7 @@ def queries() -> dict[str, str]:
                    json_extract_string(props, '$."Last Unit"') AS lastunitconcom
             FROM parsed WHERE event = 'Conversation Completed'"""
         ),
+        "voice_experiment_readout": with_views(VOICE_EXPERIMENT_READOUT),
         "conversation_outcomes": with_views(CONVERSATION_OUTCOMES),
         "flatten_properties_dynamic": with_views(
             f"""PIVOT (
