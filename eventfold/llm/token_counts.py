@@ -2,6 +2,9 @@
 
 The vocabulary's trie gets failure links: where matching can't go on, the link says how many pieces the text behind is
 worth and where to continue. So a word's count takes one pass over its characters, with no backtracking and no pieces.
+
+Vocabularies may mark pieces that end a word. A word's last character is then a symbol of its own in the trie, so that
+only marked pieces reach it and no marked piece matches before it.
 """
 
 from __future__ import annotations
@@ -13,9 +16,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from eventfold.llm.texts import read_documents
-from eventfold.llm.tokens import byte_letters
 from eventfold.llm.words import WordMemo, coded_words, text_steps
 
 WORD_BPE = "word_bpe_49k.json"
@@ -23,14 +26,16 @@ WORD_END = "</w>"
 
 
 class PieceCounter:
-    """Longest-match-first piece counts. Every piece may stand anywhere in a word: marks of a word's end are dropped."""
+    """Longest-match-first piece counts. Without any marks of a word's end, every piece may stand anywhere in a word."""
 
     def __init__(self, vocabulary: Iterable[str]):
+        pieces = list(vocabulary)
+        self.end = WORD_END if any(p.endswith(WORD_END) for p in pieces) else ""
         self.next: list[dict[str, int]] = [{}]
         whole = [False]
-        for piece in vocabulary:
+        for piece in pieces:
             node = 0
-            for c in piece.removesuffix(WORD_END):
+            for c in self._symbols(piece.removesuffix(WORD_END)) if piece.endswith(WORD_END) else piece:
                 after = self.next[node].get(c)
                 if after is None:
                     after = self.next[node][c] = len(self.next)
@@ -53,10 +58,14 @@ class PieceCounter:
                 if at >= 0:
                     self.link[child], self.pops[child] = self.next[at][c], popped
 
+    def _symbols(self, word: str) -> list[str]:
+        """The characters of a word, the last one marked as its end if the vocabulary does so."""
+        return [*word[:-1], word[-1:] + self.end]
+
     def count(self, word: str) -> int:
         """Pieces of a non-empty word; 0 if some part of it has no piece."""
         node, n = 0, 0
-        for c in word:
+        for c in self._symbols(word):
             after = self.next[node].get(c)
             while after is None:
                 n += self.pops[node]
@@ -74,20 +83,25 @@ class PieceCounter:
 def count_tokens(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     """One row per document: doc_id, n_words, n_tokens and n_unknown.
 
-    Words are lower-cased and written in the vocabulary's byte letters. A word that the vocabulary can't spell counts
-    as one token and one unknown word. Null and empty texts have zero of each. Repeated rows each give a row.
+    Words between white space are normalised and split into letters, digits and signs as the vocabulary's file says. A
+    word that the vocabulary can't spell counts as one token and one unknown word. Null and empty texts have zero of
+    each. Repeated rows each give a row.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(vocabulary_path, encoding="utf-8") as f:
             described = json.load(f)
         special = {t["content"] for t in described["added_tokens"]}
-        counter, letters = PieceCounter(v for v in described["model"]["vocab"] if v not in special), byte_letters()
+        counter = PieceCounter(v for v in described["model"]["vocab"] if v not in special)
+        described = Tokenizer.from_file(vocabulary_path)
 
         def sizes(word: str) -> list[int]:
-            word = word.lower()
-            n = counter.count(word if word.isascii() and word.isprintable() else "".join(letters[b] for b in word.encode()))
-            return [n or 1, n == 0]
+            if word.isascii() and word.isalpha():
+                counts = [counter.count(word.lower())]
+            else:
+                parts = described.pre_tokenizer.pre_tokenize_str(described.normalizer.normalize_str(word))
+                counts = [counter.count(part) for part, _ in parts]
+            return [sum(counts), 0] if all(counts) else [1, 1]
 
         memo = WordMemo(sizes)
         for step in text_steps(batches):

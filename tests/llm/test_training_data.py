@@ -202,23 +202,67 @@ def test_quality_rules(documents, empty):
 
 def test_accuracies_tell_good_rules_from_bad():
     # Two rules agree with each other; the third contradicts both half of the time.
-    share, accuracy = quality_rules.fit_accuracies([((1, 1, 1), 40), ((1, 1, -1), 40), ((-1, -1, 1), 10), ((-1, -1, -1), 10)])
-    assert accuracy[0] > 0.9 > 0.7 > accuracy[2] and share > 0.7
-
-
-def test_piece_counts():
-    pieces = ["a", "b", "c", "ab", "abc", "bca</w>", "cab"]
-    counter, known = token_counts.PieceCounter(pieces), {p.removesuffix("</w>") for p in pieces}
+    share, right = quality_rules.fit_accuracies([((1, 1, 1), 40), ((1, 1, -1), 40), ((-1, -1, 1), 10), ((-1, -1, -1), 10)])
+    assert min(right[0]) > 0.9 > 0.7 > max(right[2]) and share > 0.7
+    assert quality_rules.fit_accuracies([]) == quality_rules.fit_accuracies([((0,) * len(quality_rules.RULES), 9)])
+
+
+def test_rules_outvote_a_clean_one(spark):
+    # Made-up texts: many plain ones, some full of symbols, and one without symbols that shouts and repeats its lines.
+    pick = random.Random(1)
+
+    def prose(n):
+        return [" ".join("".join(pick.choices("aeilnorst", k=5)) for _ in range(8)) for _ in range(n)]
+
+    plain, marked = [prose(12) for _ in range(60)], [[x.replace(" ", "## ") for x in prose(12)] for _ in range(6)]
+    shouted = [x.upper() for x in prose(11)]
+    once_repeated = prose(11)
+    texts = [*plain, *marked, [*shouted, *shouted[:1] * 8], [*once_repeated, once_repeated[0]]]
+    frame = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in quality_rules.judge_quality(frame).collect()}
+    assert not any(r.base_failed for r in rows.values())
+    assert [i for i in rows if not rows[i].kept] == [*range(60, 66), 66]
+
+
+def _greedy(word, inner, final):
+    """Pieces of a word, longest first; the last one must be able to end it."""
+    count = 0
+    while word:
+        fits = [k for k in range(1, len(word) + 1) if word[:k] in (final if k == len(word) else inner)]
+        if not fits:
+            return 0
+        word, count = word[max(fits) :], count + 1
+    return count
+
+
+@pytest.mark.parametrize("marks", [True, False])
+def test_piece_counts(marks):
+    pieces = ["a", "b", "c", "ab", "abc", "cab", *(["a</w>", "b</w>", "c</w>", "bca</w>", "bc</w>"] if marks else ["bca"])]
+    counter = token_counts.PieceCounter(pieces)
+    inner = {p for p in pieces if not p.endswith("</w>")}
+    final = {p.removesuffix("</w>") for p in pieces if p.endswith("</w>")} if marks else inner
     for n in range(1, 300):
-        word, rest, count = "".join(random.Random(n).choices("abc", k=n % 12 + 1)), None, 0
-        rest = word
-        while rest:
-            rest = rest[max(k for k in range(1, 4) if rest[:k] in known) :]
-            count += 1
-        assert counter.count(word) == count
+        word = "".join(random.Random(n).choices("abc", k=n % 12 + 1))
+        assert counter.count(word) == _greedy(word, inner, final)
     assert counter.count("axb") == 0
 
 
+def test_token_counts_of_texts(spark, documents, empty):
+    tokenizer = Tokenizer.from_file(BPE)
+    inner = {p for p in tokenizer.get_vocab() if not p.endswith("</w>") and not p.startswith("<|")}
+    final = {p.removesuffix("</w>") for p in tokenizer.get_vocab() if p.endswith("</w>")}
+    rows = token_counts.count_tokens(documents.union(documents), BPE).collect()
+    assert len(rows) == 2 * len(_texts())
+    for r in rows:
+        text = _texts()[r.doc_id]
+        if len(text or "") > 4000:  # the plain version takes quadratic time on long words
+            continue
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text or ""))
+        expected = sum(_greedy(p, inner, final) for p, _ in parts if p.strip())
+        assert (r.n_words, r.n_tokens, r.n_unknown) == (len(_words(text)), expected, 0)
+    assert token_counts.count_tokens(empty, BPE).count() == 0
+
+
 def test_quality_model_learns_from_texts_alone(spark, data_root, empty):
     folder = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
