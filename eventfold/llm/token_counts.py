@@ -93,13 +93,13 @@ def count_tokens(documents: DataFrame, vocabulary_path: str) -> DataFrame:
             described = json.load(f)
         special = {t["content"] for t in described["added_tokens"]}
         counter = PieceCounter(v for v in described["model"]["vocab"] if v not in special)
-        described = Tokenizer.from_file(vocabulary_path)
+        tokenizer = Tokenizer.from_file(vocabulary_path)
 
         def sizes(word: str) -> list[int]:
             if word.isascii() and word.isalpha():
                 counts = [counter.count(word.lower())]
             else:
-                parts = described.pre_tokenizer.pre_tokenize_str(described.normalizer.normalize_str(word))
+                parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(word))
                 counts = [counter.count(part) for part, _ in parts]
             return [sum(counts), 0] if all(counts) else [1, 1]
 
