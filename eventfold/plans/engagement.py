@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from eventfold import spec
 from eventfold.functions.encoding import multi_hot
-from eventfold.operators.typed import analytic_projection
 from eventfold.plans.snapshots import line_versions
 
 HORIZON_DAYS = 14
@@ -46,8 +45,8 @@ def engagement_rows(lines: DataFrame, vocabulary: list[str], days: list[dt.date]
     Each event is repeated for every snapshot that it serves, and partly aggregated before any shuffle.  Distinct counts
     shuffle by user and value first, so a device with a large share of all events is never gathered in one task.
     """
-    typed = analytic_projection(line_versions(lines), keep=("landed_at", "until"))
-    named = typed.where(F.col("distinct_id").isNotNull()).select(
+    typed = line_versions(lines).where("kind is not null and distinct_id is not null")
+    named = typed.select(
         "kind", "distinct_id", "event_date", "landed_at", "until", "conversationid",
         *[f.alias(name) for f, name in zip(multi_hot(F.col("pathscompleted"), vocabulary), sorted(vocabulary))],
     )

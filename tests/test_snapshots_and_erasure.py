@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventfold import spec
 from eventfold.operators.typed import EventTables
-from eventfold.plans.features import backfill_features
+from eventfold.plans.features import backfill_features, feature_table
 from eventfold.plans.snapshots import feature_freshness, repair_exports
 from eventfold.session import scratch_path
 from eventfold.sinks.tables import read_daily_csv
@@ -81,6 +81,25 @@ def test_freshness_equals_a_rebuild_per_landing(spark, lines):
     assert feature_freshness(lines.limit(0), VOCAB).count() == 0
 
 
+def test_freshness_computes_users_only_when_their_events_land(spark, monkeypatch):
+    # Made-up landings of one day, each with the events of one more user.
+    rows = []
+    for n in range(12):
+        file = f"exports/2025-03-10/all_events_{n:02d}.jsonl"
+        rows.append((file, 1, _at(11, n), _event(spec.FIRST_START, f"user{n}", None, 0, 1)))
+        rows.append((file, 2, _at(11, n), _event(spec.CONVERSATION_STARTED, f"user{n}", f"c{n}", 0, 2)))
+    computed = []
+
+    def counted(tables, vocabulary):
+        computed.append(tables.projection.count())
+        return feature_table(tables, vocabulary)
+
+    monkeypatch.setattr("eventfold.plans.snapshots.feature_table", counted)
+    got = feature_freshness(lines_frame(spark, rows), VOCAB).select("event_date", F.unix_seconds("last_changed_at"))
+    assert [tuple(r) for r in got.collect()] == [(dt.date(2025, 3, 10), int(_at(11, 11).timestamp()))]
+    assert computed == [24]
+
+
 REQUESTS = "run_id STRING, requested_at TIMESTAMP, mode STRING, date_arg STRING, retention_days STRING, export_dir STRING"
 
 
