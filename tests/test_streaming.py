@@ -142,3 +142,10 @@ def test_other_days_are_left_alone(spark):
     assert log.merge(only_b, 1) == ["2025-03-10", "2025-03-11"]
     assert log.merge(only_b.withColumn("landed_at", F.col("landed_at") + F.expr("interval 1 day")), 2) == []
     assert files <= set(log.events().select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
+
+
+def test_a_merge_shuffles_landed_lines_once(spark, capsys):
+    one, two = _landings(spark)
+    log = DayLog(spark, f"{shared_dir(spark)}/log-test-{uuid.uuid4().hex[:8]}")
+    log._merged(one.unionByName(two), []).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
