@@ -133,6 +133,13 @@ def test_later_landings_change_only_what_came_next(spark):
     assert both == {(day, "u"): (1, 0, 1, 9, [], False, 1), (day, "v"): (1, 0, 1, 8, [], False, 0)}
 
 
+def test_forecasts_shuffle_only_the_columns_they_use(spark, capsys):
+    lines = lines_frame(spark, [("f", 1, at("2025-03-09T00:00:00"), _start("u", "2025-03-08", "c1"))])
+    forecast.forecast_conversations(lines, VOCABULARY, dt.date(2025, 3, 10)).explain(mode="formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("properties#" in columns for columns in shuffled)
+
+
 def test_snapshots_shuffle_only_the_columns_they_use(spark, capsys):
     lines = lines_frame(spark, [("f", 1, at("2025-03-09T00:00:00"), _start("u", "2025-03-08", "c1"))])
     engagement.engagement_rows(lines, VOCABULARY, [dt.date(2025, 3, 10)]).explain(mode="formatted")
