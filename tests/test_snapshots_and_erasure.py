@@ -16,6 +16,7 @@ from eventfold.plans.snapshots import feature_freshness, repair_exports
 from eventfold.session import scratch_path
 from eventfold.sinks.tables import read_daily_csv
 from eventfold.sources.export_lines import one_landing_per_line, parse_lines, quarantine_lines
+from eventfold.streaming.day_log import DayLog
 from eventfold.streaming.erasure import ErasableLog
 
 VOCAB = ["path_goals", "path_n"]
@@ -158,3 +159,26 @@ def test_erased_users_leave_no_trace(spark, lines):
     assert texts.where(F.lower("value").contains("ann")).count() == 0
     merged = spark.read.parquet(f"{log.log.root}/merge")
     assert merged.where(F.lower(F.to_json(F.struct(*merged.columns))).contains("ann")).count() == 0
+
+
+def test_erasure_merges_only_other_landings_of_erased_lines(spark, monkeypatch):
+    # Made-up lines of two files; one line named the user only when it landed again.
+    talk = spec.CONVERSATION_STARTED
+    rows = [(f, n, _at(11), _event(talk, f"user{n}", f"c{n}", 0, n)) for f in (A, B) for n in range(1, 10)]
+    rows += [(A, 3, _at(12), _event(talk, "Ann", "c3", 1, 3)), (A, 20, _at(12), _event(talk, "Ann", "c4", 2, 4))]
+    log = ErasableLog(spark, scratch_path(spark, "erasure"), VOCAB)
+    log.add(lines_frame(spark, rows), 0)
+    merged = []
+    whole = DayLog._merged
+
+    def counted(self, landed, *others, **options):
+        merged.append(landed.count())
+        return whole(self, landed, *others, **options)
+
+    monkeypatch.setattr(DayLog, "_merged", counted)
+    monkeypatch.setattr("eventfold.streaming.day_log.PLACES_AT_ONCE", 1)
+    assert [tuple(r) for r in log.erase(["ann"]).collect()] == [(A, 2, 9)]
+    assert merged == [1]
+    events = parse_lines(one_landing_per_line(lines_frame(spark, rows[:18])))
+    plain = [c for c in events.columns if c not in ("properties", "text_keys")]
+    assert _same(log.log.events().select(plain), events.select(plain))
