@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.llm import exact_dedup, mixing, packing, quality_model, similar_sets
 from eventfold.llm.texts import read_documents, staged
+from eventfold.llm.words import SMALL_MEMO
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +36,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack everything into sequences, ids included."""
+    """Tokenise and pack everything into sequences, ids included.
+
+    Executors still hold memory of the earlier stages, so this one takes little.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.WORD_BPE)
-    return packing.pack_documents(docs, path, with_ids=True)
+    return packing.pack_documents(docs, path, with_ids=True, memo_words=SMALL_MEMO)
 
 
 STAGES = [

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.llm.texts import read_documents
 from eventfold.llm.tokens import WordTokenizer
-from eventfold.llm.words import text_steps
+from eventfold.llm.words import MEMO_WORDS, text_steps
 
 WORD_BPE = "word_bpe_49k.json"
 END_OF_TEXT = 2
@@ -122,20 +122,21 @@ PIECE_COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_token
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str, limits: Limits = Limits(), with_ids: bool = False
+    documents: DataFrame, tokenizer_path: str, limits: Limits = Limits(), with_ids: bool = False, memo_words: int = MEMO_WORDS
 ) -> DataFrame:
     """Tokenise whole texts and pack them into sequences; one row per piece of a document.
 
     A document is the ids of its text and END_OF_TEXT, so a null or empty text is that one id. `start` counts the
     document's ids before the piece, `offset` the sequence's. ids_crc32 is the checksum of the piece's ids as
     little-endian unsigned 32-bit numbers; `with_ids` adds the ids themselves. Rows that repeat a doc_id, and null
-    ids, are packed as documents of their own. A lost task packs its rows again in the same way.
+    ids, are packed as documents of their own. A lost task packs its rows again in the same way. Each task remembers the
+    ids of `memo_words` words: fewer take less memory and more time.
     """
     schema = PIECE_COLUMNS + (", ids array<int>" if with_ids else "")
     names = [c.split()[0] for c in schema.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = WordTokenizer(tokenizer_path), VectorPacker(limits, cut=True)
+        tokenizer, packer = WordTokenizer(tokenizer_path, memo_words), VectorPacker(limits, cut=True)
         next_id = TaskContext.get().partitionId() << 33
 
         def rows(sequences: Iterator[list[tuple]]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from eventfold.llm.texts import read_documents
-from eventfold.llm.words import WordMemo, coded_words, lay_out, text_steps
+from eventfold.llm.words import SMALL_MEMO, WordMemo, coded_words, lay_out, text_steps
 
 VECTORS = 1 << 14
 SIZE = 32
@@ -42,7 +42,7 @@ class TokenStream:
     """Texts as hashed token numbers: (numbers, offsets). Signs behind a word are a token of their own."""
 
     def __init__(self):
-        self.memo = WordMemo(lambda token: [zlib.crc32(token.encode()) % VECTORS])
+        self.memo = WordMemo(lambda token: [zlib.crc32(token.encode()) % VECTORS], SMALL_MEMO)
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         codes, ends, distinct = coded_words(texts)

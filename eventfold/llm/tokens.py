@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from eventfold.llm.words import WordMemo, coded_words, lay_out
+from eventfold.llm.words import MEMO_WORDS, WordMemo, coded_words, lay_out
 
 # Letters of Latin alphabets without combining marks: composed form and lower case work character by character.
 PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-įı-ɏ]+")
@@ -25,14 +25,14 @@ class WordTokenizer:
     Words of Latin letters, digits and ASCII signs go straight to the merge model; all others through the pipeline.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memo_words: int = MEMO_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         with open(path, encoding="utf-8") as f:
             self.special = tuple(t["content"] for t in json.load(f)["added_tokens"])
         self.bytes = byte_letters()
         self.pieces: dict[str, list[int]] = {}
-        self.memo = WordMemo(self._word_ids)
+        self.memo = WordMemo(self._word_ids, memo_words)
 
     def _piece_ids(self, piece: str) -> list[int]:
         text = piece if piece.isascii() else "".join(self.bytes[b] for b in piece.encode())
@@ -43,7 +43,7 @@ class WordTokenizer:
             return self._piece_ids(word.lower())
         if not PLAIN_WORD.fullmatch(word) or any(s in word for s in self.special):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
-        if len(self.pieces) > 1_000_000:
+        if len(self.pieces) > self.memo.most:
             self.pieces = {}
         ids: list[int] = []
         for piece in PIECE.findall(word.lower()):

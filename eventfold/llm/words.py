@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 # Texts of one step stay near this many bytes, whatever the batch size of the session.
 STEP_BYTES = 4 << 20
 MEMO_WORDS = 1_000_000
+# For cheap functions, and where other steps need the memory.
+SMALL_MEMO = 1 << 17
 
 
 def text_steps(
@@ -58,11 +60,11 @@ def coded_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
 class WordMemo:
     """Lists of numbers per word, computed once and kept end to end in one array.
 
-    Emptied when it holds MEMO_WORDS words, so memory stays bounded.
+    Emptied when it holds more than `most` words, so memory stays bounded.
     """
 
-    def __init__(self, compute: Callable[[str], list[int]]):
-        self.compute = compute
+    def __init__(self, compute: Callable[[str], list[int]], most: int = MEMO_WORDS):
+        self.compute, self.most = compute, most
         self._clear()
 
     def _clear(self) -> None:
@@ -77,7 +79,7 @@ class WordMemo:
 
     def spread(self, codes: np.ndarray, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of coded words laid out in turn: (values, where each word's values start, with the end appended)."""
-        if len(self.places) > MEMO_WORDS:
+        if len(self.places) > self.most:
             self._clear()
         listed = distinct.to_pylist()
         places = list(map(self.places.get, listed))

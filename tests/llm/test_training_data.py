@@ -28,6 +28,7 @@ from eventfold.llm import (
     token_counts,
 )
 from eventfold.llm.suffix_sort import suffix_array
+from eventfold.llm.words import SMALL_MEMO, WordMemo
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], packing.WORD_BPE)
 COLUMNS = "doc_id long, text string, source string, score string, n_chars long"
@@ -341,3 +342,12 @@ def test_word_tokenizer_equals_the_files_own_pipeline():
     ids, ends = packing.WordTokenizer(BPE).encode(pa.array(texts))
     for t, a, b in zip(texts, ends[:-1], ends[1:], strict=True):
         assert ids[a:b].tolist() == encode.encode(t, add_special_tokens=False).ids
+
+
+def test_word_memo_stays_small():
+    memo = WordMemo(lambda word: [len(word)], SMALL_MEMO)
+    for start in range(0, 500_000, 50_000):
+        distinct = pa.array([f"w{n}" for n in range(start, start + 50_000)])  # words made up for this test
+        values, _ = memo.spread(np.arange(50_000), distinct)
+        assert values.tolist() == [len(w) for w in distinct.to_pylist()]
+        assert len(memo.places) <= SMALL_MEMO + 50_000
