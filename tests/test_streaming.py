@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventfold.operators.typed import EventTables
 from eventfold.plans.features import backfill_features
 from eventfold.session import shared_dir
+from eventfold.sinks.tables import overwrite_partitions, small_tasks
 from eventfold.sources.export_lines import one_landing_per_line, parse_lines, quarantine_lines
 from eventfold.streaming.day_log import DayLog
 from eventfold.streaming.landings import LandingJob
@@ -149,3 +150,27 @@ def test_a_merge_shuffles_landed_lines_once(spark, capsys):
     log = DayLog(spark, f"{shared_dir(spark)}/log-test-{uuid.uuid4().hex[:8]}")
     log._merged(one.unionByName(two), []).explain()
     assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+def test_small_tasks_share_out_packed_files(spark):
+    path = f"{shared_dir(spark)}/small-tasks-{uuid.uuid4().hex[:8]}"
+    spark.range(60).withColumn("slice", F.lit("a")).repartition(60).write.parquet(path)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    with small_tasks(spark):
+        tasks = spark.read.parquet(path).rdd.getNumPartitions()
+    assert spark.conf.get(size) == before
+    assert tasks > 2 * spark.read.parquet(path).rdd.getNumPartitions()
+
+
+def test_a_merge_writes_events_in_small_tasks(spark, monkeypatch):
+    sizes = []
+
+    def write(rows, path, *args, **kwargs):
+        if path.endswith("/events"):
+            sizes.append(rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+        overwrite_partitions(rows, path, *args, **kwargs)
+
+    monkeypatch.setattr("eventfold.streaming.day_log.overwrite_partitions", write)
+    DayLog(spark, f"{shared_dir(spark)}/small-merge-{uuid.uuid4().hex[:8]}").merge(_landings(spark)[0], 0)
+    assert sizes == ["16m"]
