@@ -29,6 +29,8 @@ SIZE = 32
 NONZERO = 4
 MAX_LABELLED = 20_000
 KEEP_FROM = 0.7
+# Documents whose token vectors are laid out together have about so many tokens, which takes a few MB.
+POOLED_TOKENS = 1 << 15
 SIGNS_BEHIND = r"^([^!#$%&*|,.]+)([!#$%&*|,.]+)$"
 
 
@@ -89,11 +91,12 @@ def pooled(tokens: np.ndarray, ends: np.ndarray, vectors: np.ndarray) -> np.ndar
     """Mean and standard deviation of each document's token vectors; zeros for documents without tokens."""
     out = np.zeros((len(ends) - 1, 2 * SIZE), np.float32)
     full = np.flatnonzero(np.diff(ends))
-    if len(full):
-        rows, n = vectors[tokens], np.diff(ends)[full, None]
-        mean = np.add.reduceat(rows, ends[full], axis=0) / n
-        square = np.add.reduceat(rows * rows, ends[full], axis=0) / n
-        out[full] = np.hstack([mean, np.sqrt(np.maximum(square - mean * mean, 0))])
+    for some in np.split(full, np.flatnonzero(np.diff(ends[full] // POOLED_TOKENS)) + 1) if len(full) else []:
+        starts, n = ends[some], np.diff(ends)[some, None]
+        rows = vectors[tokens[starts[0] : ends[some[-1] + 1]]]
+        mean = np.add.reduceat(rows, starts - starts[0], axis=0) / n
+        square = np.add.reduceat(rows * rows, starts - starts[0], axis=0) / n
+        out[some] = np.hstack([mean, np.sqrt(np.maximum(square - mean * mean, 0))])
     return out
 
 

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -272,6 +273,24 @@ def test_quality_model_learns_from_texts_alone(spark, data_root, empty):
     assert quality_model.keep_good(empty, labels).columns == empty.columns
 
 
+def test_documents_are_pooled_in_little_memory():
+    random = np.random.default_rng(1)
+    sizes = random.integers(0, 3000, 600)
+    sizes[::7] = 0
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    tokens = random.integers(0, 1000, ends[-1])
+    vectors = random.normal(size=(1000, quality_model.SIZE)).astype(np.float32)
+    tracemalloc.start()
+    pooled = quality_model.pooled(tokens, ends, vectors)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < vectors[0].nbytes * len(tokens) / 4
+    for row, a, b in zip(pooled, ends[:-1], ends[1:], strict=True):
+        x = vectors[tokens[a:b]]
+        expected = np.hstack([x.mean(axis=0), x.std(axis=0)]) if b > a else 0
+        assert np.allclose(row, expected, atol=1e-4)
+
+
 def test_word_scores(documents):
     rows = {r.doc_id: r for r in attention_scores.score_texts(documents, BPE).collect()}
     words = {i: [*_words(t, lower=True), None] for i, t in enumerate(_texts())}
