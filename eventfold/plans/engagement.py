@@ -42,35 +42,43 @@ def engagement_rows(lines: DataFrame, vocabulary: list[str], days: list[dt.date]
     Columns: conversations, completions, active_days, days_since_last, paths and subscribed as known on that day, and
     next_conversations: conversations started from that day on for two weeks, by all lines.
 
-    Each event is repeated for every snapshot that it serves, and partly aggregated before any shuffle.  Distinct counts
-    shuffle by user and value first, so a device with a large share of all events is never gathered in one task.
+    Events are shuffled before they are repeated for every snapshot that they serve.  Each travels with its day and with
+    its conversation, whichever is counted, so a device with a large share of all events is never gathered in one task.
     """
-    typed = line_versions(lines).where("kind is not null and distinct_id is not null")
-    named = typed.select(
-        "kind", "distinct_id", "event_date", "landed_at", "until", "conversationid",
-        *[f.alias(name) for f, name in zip(multi_hot(F.col("pathscompleted"), vocabulary), sorted(vocabulary))],
+    kinds = [s.suffix for s in (spec.CONVERSATION_STARTED_SPEC, spec.CONVERSATION_COMPLETED_SPEC, spec.SUBSCRIPTION_SPEC)]
+    typed = line_versions(lines).where(F.col("kind").isin(kinds) & F.col("distinct_id").isNotNull())
+    counted = F.array(
+        F.struct(F.lit(True).alias("is_day"), F.col("event_date").cast("string").alias("name"), "pathscompleted"),
+        F.struct(F.lit(False).alias("is_day"), F.col("conversationid").alias("name"), F.lit(None).alias("pathscompleted")),
     )
+    items = typed.select("kind", "distinct_id", "event_date", "landed_at", "until", F.inline(counted)).where("name is not null")
     day = F.col("snapshot_day")
     known = (F.col("event_date") < day) & _landed_before("landed_at", day) & ~F.coalesce(_landed_before("until", day), F.lit(False))
     next_days = F.col("event_date").between(day, F.date_add(day, HORIZON_DAYS - 1)) & F.col("until").isNull()
     seen = (
-        named.withColumn("snapshot_day", F.explode(F.array(*[F.lit(d) for d in sorted(set(days))]).cast("array<date>")))
+        items.repartition("distinct_id", "is_day", "name")
+        .withColumns({name: f for f, name in zip(multi_hot(F.col("pathscompleted"), vocabulary), sorted(vocabulary))})
+        .withColumn("snapshot_day", F.explode(F.array(*[F.lit(d) for d in sorted(set(days))]).cast("array<date>")))
         .withColumns({"known": known, "next": next_days})
         .where("known or next")
     )
-    start = F.col("kind") == spec.CONVERSATION_STARTED_SPEC.suffix
-    known_start = F.col("known") & start
-    completion = F.col("known") & (F.col("kind") == spec.CONVERSATION_COMPLETED_SPEC.suffix)
-    subscription = F.col("known") & (F.col("kind") == spec.SUBSCRIPTION_SPEC.suffix)
-    on = [F.max(completion & (F.col(f"`{v}`") == 1)).alias(v) for v in sorted(vocabulary)]
-    users = seen.groupBy("snapshot_day", "distinct_id").agg(
-        F.count_distinct(F.when(known_start, F.col("conversationid"))).alias("conversations"),
-        F.count_distinct(F.when(completion, F.col("conversationid"))).alias("completions"),
-        F.count_distinct(F.when(known_start, F.col("event_date"))).alias("active_days"),
-        F.max(F.when(known_start, F.col("event_date"))).alias("last_start"),
-        F.max(subscription).alias("subscribed"),
-        F.count_distinct(F.when(F.col("next") & start, F.col("conversationid"))).alias("next_conversations"),
-        *on,
+    start, completion, subscription = (F.col("kind") == kind for kind in kinds)
+    once = seen.groupBy("snapshot_day", "distinct_id", "is_day", "name").agg(
+        F.max(F.col("known") & start).alias("started"),
+        F.max(F.col("known") & completion).alias("completed"),
+        F.max(F.col("next") & start).alias("started_next"),
+        F.max(F.when(F.col("known") & start, F.col("event_date"))).alias("last_start"),
+        F.max(F.col("known") & subscription).alias("subscribed"),
+        *[F.max(F.col("is_day") & F.col("known") & completion & (F.col(f"`{v}`") == 1)).alias(v) for v in sorted(vocabulary)],
+    )
+    users = once.groupBy("snapshot_day", "distinct_id").agg(
+        F.count_if(~F.col("is_day") & F.col("started")).alias("conversations"),
+        F.count_if(~F.col("is_day") & F.col("completed")).alias("completions"),
+        F.count_if(F.col("is_day") & F.col("started")).alias("active_days"),
+        F.max("last_start").alias("last_start"),
+        F.max("subscribed").alias("subscribed"),
+        F.count_if(~F.col("is_day") & F.col("started_next")).alias("next_conversations"),
+        *[F.max(f"`{v}`").alias(v) for v in sorted(vocabulary)],
     )
     paths = F.array_compact(F.array(*[F.when(F.col(f"`{v}`"), F.lit(v)) for v in sorted(vocabulary)]).cast("array<string>"))
     return users.where(F.col("last_start").isNotNull()).select(

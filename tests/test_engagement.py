@@ -147,6 +147,16 @@ def test_snapshots_shuffle_only_the_columns_they_use(spark, capsys):
     assert shuffled and not any("properties#" in columns for columns in shuffled)
 
 
+def test_events_are_shuffled_before_they_are_repeated_for_snapshots(spark, capsys):
+    lines = lines_frame(spark, [("f", 1, at("2025-03-09T00:00:00"), _start("u", "2025-03-08", "c1"))])
+    weeks = [dt.date(2025, 3, 10), dt.date(2025, 3, 17)]
+    engagement.engagement_rows(lines, VOCABULARY, weeks).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert any("name#" in columns for columns in shuffled) and "Expand" not in plan
+    assert not any("snapshot_day#" in columns and "name#" in columns for columns in shuffled)
+
+
 def test_forecast_beats_a_constant_and_ignores_later_landings(spark, data_root):
     folder, day = f"{data_root}/sf0.01", dt.date(2025, 4, 17)
     lines = read_export_lines(spark, f"{folder}/export_lines.parquet")
