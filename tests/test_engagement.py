@@ -157,6 +157,12 @@ def test_events_are_shuffled_before_they_are_repeated_for_snapshots(spark, capsy
     assert not any("snapshot_day#" in columns and "name#" in columns for columns in shuffled)
 
 
+def test_forecasts_do_not_repeat_events_for_each_count(spark, capsys):
+    lines = lines_frame(spark, [("f", 1, at("2025-03-09T00:00:00"), _start("u", "2025-03-08", "c1"))])
+    forecast.forecast_conversations(lines, VOCABULARY, dt.date(2025, 3, 10)).explain(mode="formatted")
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_forecast_beats_a_constant_and_ignores_later_landings(spark, data_root):
     folder, day = f"{data_root}/sf0.01", dt.date(2025, 4, 17)
     lines = read_export_lines(spark, f"{folder}/export_lines.parquet")
